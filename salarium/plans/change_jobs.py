@@ -92,14 +92,29 @@ def apply_change_batch(
         out["quarantine"] = write_table(quarantine(salary_changes, level_changes), f"{out_dir}/quarantine")
     sal_w = C.latest_changes(salary_changes, SALARY_PAYLOAD, salary_ops) if salary_changes is not None else None
     lvl_w = C.latest_changes(level_changes, ["level"], level_ops) if level_changes is not None else None
+    out.update(apply_winner_batch(spark, salaries, levels, sal_w, lvl_w, out_dir, base_state))
+    return out
+
+
+def apply_winner_batch(
+    spark: SparkSession,
+    salaries: DataFrame,
+    levels: DataFrame,
+    sal_w: DataFrame | None,
+    lvl_w: DataFrame | None,
+    out_dir: str,
+    base_state: DataFrame | None = None,
+) -> dict[str, DataFrame]:
+    """Apply already chosen winners: write both snapshots, then the summary state
+    and, last, the summary."""
+    out: dict[str, DataFrame] = {}
     new_sal, new_lvl = M.merged_tables(salaries, levels, sal_w, lvl_w)
-    if sal_w is not None:
-        out["salaries"] = write_table(new_sal, f"{out_dir}/salaries")
-    if lvl_w is not None:
-        out["experience_levels"] = write_table(new_lvl, f"{out_dir}/experience_levels")
+    out["salaries"] = write_table(new_sal, f"{out_dir}/salaries")
+    out["experience_levels"] = write_table(new_lvl, f"{out_dir}/experience_levels")
     state = M.patched_state(salaries, levels, _winner_versions(sal_w, lvl_w, spark), base_state)
     state = write_table(
-        state.where(F.col("snap") == 1).drop("snap"), f"{out_dir}/summary_state"
+        state.where((F.col("snap") == 1) & (F.col("n_pairs") > 0)).drop("snap", "touched", "n_pairs_before", "sum_before", "n_salaries_before"),
+        f"{out_dir}/summary_state",
     )
     out["summary_state"] = state
     out["summary"] = write_table(
