@@ -57,8 +57,11 @@ class ChangeStreamPaths:
 
 def feed_stream(spark: SparkSession, folder: str, schema: str, feed: str, glob: str | None,
                 max_files: int | None) -> DataFrame:
-    """One change feed as a stream of Parquet files, tagged with its feed."""
-    reader = spark.readStream.schema(schema)
+    """One change feed as a stream of Parquet files, tagged with its feed.
+
+    Files are found in sub-folders too, so each delivery may be a folder of parts.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files:
