@@ -175,20 +175,21 @@ def requested_status(requests: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
-def one_series(
-    spark_models: DataFrame, fitted: DataFrame, job_title: str, location: str, level: str
-) -> DataFrame:
+def one_series(fitted: DataFrame, job_title: str, location: str, level: str) -> DataFrame:
     """One named series' curve, or one row with the reason it cannot be fitted."""
-    wanted = (
-        spark_models.sparkSession.range(1)
-        .select(F.lit(job_title).alias("job_title"), F.lit(location).alias("company_location"), F.lit(level).alias("level"))
+    match = (
+        (F.col("job_title") == F.lit(job_title))
+        & (F.col("company_location") == F.lit(location))
+        & (F.col("level") == F.lit(level))
     )
-    row = wanted.join(
-        fitted.join(spark_models.select(*SERIES_KEY, "label"), SERIES_KEY), SERIES_KEY, "left"
+    # A series key is unique in `fitted`, so the global aggregate returns its one
+    # row, or a row of nulls when the summary has no such series.
+    row = fitted.where(match).agg(
+        *[F.max(c).alias(c) for c in ("status", "a", "b", "horizon")]
     ).withColumn("status", F.coalesce(F.col("status"), F.lit("no_data")))
     ok = F.col("status") == "ok"
     idx = F.when(ok, F.sequence(F.lit(0), F.lit(CURVE_POINTS - 1))).otherwise(F.array(F.lit(None).cast("int")))
-    out = row.select("status", "a", "b", "label", "horizon", F.explode(idx).alias("i"))
+    out = row.select("status", "a", "b", "horizon", F.explode(idx).alias("i"))
     t = F.col("i") * F.col("horizon") / F.lit(float(CURVE_POINTS - 1))
     return out.select(
         "status",
@@ -198,7 +199,7 @@ def one_series(
         F.exp(F.col("a") * t + F.col("b")).alias("pred"),
         F.when(ok, F.col("a")).alias("a"),
         F.when(ok, F.col("b")).alias("b"),
-        F.when(ok, F.col("label")).alias("label"),
+        F.when(ok, model_label(F.col("a"), F.col("b"))).alias("label"),
     )
 
 

@@ -58,9 +58,7 @@ def one_series_forecast_for(
     spark: SparkSession, data_dir: str, job_title: str, location: str, level: str
 ) -> DataFrame:
     """Check, fit and draw one named series, or give the reason it cannot be."""
-    summary = _summary(spark, data_dir)
-    fitted = TR.fit_series(summary)
-    return TR.one_series(TR.model_table(fitted), fitted, job_title, location, level)
+    return TR.one_series(TR.fit_series(_summary(spark, data_dir)), job_title, location, level)
 
 
 def one_series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
