@@ -53,9 +53,10 @@ def process_upload_batch(
     earlier = _earlier(spark, state_dir, "accepted", batch_id)
     if earlier is not None:
         salaries = salaries.unionByName(earlier.select("id"))
-    records = LD.file_records(batch)
-    classified = LD.classify_records(records, salaries)
     part = f"batch={batch_id}"
+    LD.file_records(batch).write.mode("overwrite").parquet(f"{state_dir}/parsed/{part}")
+    records = spark.read.parquet(f"{state_dir}/parsed/{part}")
+    classified = LD.classify_records(records, salaries)
     classified = classified.select(
         "file_id", "file_name", "received_at", "record_no", "id", "reason", "raw", "header", "fields"
     )
