@@ -185,3 +185,31 @@ r AS (SELECT level, job_title, company_location, a, exp(a) - 1 AS growth,
       FROM fit WHERE status = 'ok' AND n >= 2)
 SELECT level, CAST(pos AS INTEGER) AS pos, job_title, company_location, a, growth FROM r WHERE pos <= 10
 """
+
+# Reference SQL of the chart layers of every ok series.
+TREND_CHART_DATA_SQL = "WITH " + _FIT_SQL + """,
+ok AS (SELECT * FROM fit WHERE status = 'ok')
+SELECT g.job_title, g.company_location, g.level, 'observed' AS kind,
+       CAST(row_number() OVER (PARTITION BY g.job_title, g.company_location, g.level ORDER BY g.work_year) - 1 AS INTEGER) AS i,
+       CAST(g.work_year - 2022 AS DOUBLE) AS t, g.salary_in_usd AS value
+FROM g JOIN ok ON g.job_title = ok.job_title AND g.company_location = ok.company_location AND g.level = ok.level
+WHERE g.work_year > 2022
+UNION ALL
+SELECT job_title, company_location, level, 'model' AS kind, CAST(i AS INTEGER) AS i, i * horizon / 99.0 AS t,
+       exp(a * (i * horizon / 99.0) + b) AS value
+FROM ok, range(100) r(i)
+UNION ALL
+SELECT job_title, company_location, level, 'base' AS kind, 0 AS i, 0.0 AS t, CAST(s0 AS DOUBLE) AS value FROM ok
+"""
+
+# Reference SQL of the default single-series forecast (Data Analyst, IN, EN).
+ONE_SERIES_FORECAST_SQL = "WITH " + _FIT_SQL + """,
+one AS (SELECT COALESCE(MAX(status), 'no_data') AS status, MAX(a) AS a, MAX(b) AS b, MAX(horizon) AS horizon
+        FROM fit WHERE job_title = 'Data Analyst' AND company_location = 'IN' AND level = 'EN')
+SELECT status, CAST(i AS INTEGER) AS i, i * horizon / 99.0 AS t, a * (i * horizon / 99.0) + b AS ln_pred,
+       exp(a * (i * horizon / 99.0) + b) AS pred, a, b,
+       'ln(S) = ' || printf('%.4f', a) || 't + ' || printf('%.4f', b) AS label
+FROM one, range(100) r(i) WHERE status = 'ok'
+UNION ALL
+SELECT status, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM one WHERE status <> 'ok'
+"""

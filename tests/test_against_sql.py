@@ -36,6 +36,8 @@ CASES = [
     (trend_jobs.series_status_counts, trend_jobs.SERIES_STATUS_COUNTS_SQL),
     (trend_jobs.yearly_salary_forecast, trend_jobs.YEARLY_SALARY_FORECAST_SQL),
     (trend_jobs.fastest_growing_series, trend_jobs.FASTEST_GROWING_SERIES_SQL),
+    (trend_jobs.trend_chart_data, trend_jobs.TREND_CHART_DATA_SQL),
+    (trend_jobs.one_series_forecast, trend_jobs.ONE_SERIES_FORECAST_SQL),
     (lookup_jobs.level_lookup, lookup_jobs.LEVEL_LOOKUP_SQL),
     (lookup_jobs.cohort_lookup, lookup_jobs.COHORT_LOOKUP_SQL),
     (lookup_jobs.has_salary_semi_join, lookup_jobs.HAS_SALARY_SQL),
