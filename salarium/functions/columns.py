@@ -28,3 +28,13 @@ def series_name(location: Column, job_title: Column, level: Column) -> Column:
 def model_label(a: Column, b: Column) -> Column:
     """The fitted equation, `ln(S) = {a}t + {b}`, both to four decimals."""
     return F.format_string("ln(S) = %.4ft + %.4f", a, b)
+
+
+def round_year(year: Column) -> Column:
+    """A year rounded to a whole number, ties to even."""
+    return F.bround(year, 0)
+
+
+def series_title(job_title: Column, level: Column, location: Column) -> Column:
+    """Chart title of a series: `Log salary model: {job} ({level}) in {location}`."""
+    return F.format_string("Log salary model: %s (%s) in %s", job_title, level, location)

@@ -12,7 +12,7 @@ _INT = re.compile(r"^([+-]?[0-9]+)(?:\.0*)?$")
 
 def parse_file(content: str) -> tuple[list[str], list[list[str]]]:
     """Header and non-blank data records of one CSV text."""
-    if content.startswith("﻿"):
+    if content.startswith("\ufeff"):
         content = content[1:]
     rows = [r for r in csv.reader(io.StringIO(content, newline="")) if r]
     return (rows[0], rows[1:]) if rows else ([], [])
