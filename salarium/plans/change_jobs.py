@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from salarium.operators import changes as C
 from salarium.operators import maintenance as M
+from salarium.operators.trigger_replay import trigger_replay
 from salarium.schema import GROUP_KEY, LEVEL_FEED, SALARY_COLUMNS, SALARY_FEED
 from salarium.sources.tables import new_run_dir, read_table, write_table
 
@@ -371,3 +372,12 @@ WHERE NOT bp OR NOT ap OR ((old_salary IS NULL) <> (new_salary IS NULL))
    OR abs(new_salary - old_salary) > 1e-9 * greatest(abs(old_salary), abs(new_salary))
 """
 )
+
+
+def trigger_faithful_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary as row-by-row triggers leave it after both feeds, side effects
+    (NULL-keyed rows, emptied groups with NULL means, cohort means under one
+    level, groups lost to level deletes) included."""
+    salaries, levels, sal_c, lvl_c = _tables(spark, data_dir)
+    out = f"{new_run_dir(spark, 'trigger_faithful_maintenance')}/avg_salaries_with_level"
+    return write_table(trigger_replay(salaries, levels, sal_c, lvl_c), out)
