@@ -8,13 +8,15 @@ whole cohort (all levels) under one level; a level delete removes the real
 group and stores (NULL, NULL, NULL, level, NULL).  This job reproduces that
 behaviour for a change feed without replaying it row by row:
 
-1. Events of both feeds, in seq order, are laid out per id; windows per id
-   carry the id's salary row and level forward (before and after each event).
+1. Events of both feeds, in seq order, are laid out per id; blocked scans per
+   id carry the id's salary row and level forward (before and after each
+   event), so an id with very many events is scanned by many tasks.
 2. Each event yields the summary writes and deletes its trigger performs.
 3. Per key, the last action (by seq, then order within the trigger) decides:
    deleted, or written with a value evaluated at that event's seq.
 4. A group mean at seq s is the initial exact state plus the contributions of
-   all events up to s; a cohort mean likewise over salary rows only.
+   all events up to s; a cohort mean likewise over salary rows only (a blocked
+   running sum per cohort).
 
 Assumptions, as the triggers make them: each id has at most one salary row and
 one level row once it has been changed (an id's first change replaces its
@@ -23,11 +25,12 @@ initial rows); an update or delete of an absent row does nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salarium.functions.columns import no_null
 from salarium.operators.changes import is_valid_change
+from salarium.operators.scans import DEFAULT_BLOCK, carry_last, running_sum
 from salarium.operators.summary import level_summary_state, mean_column
 from salarium.schema import COHORT_KEY, GROUP_KEY
 
@@ -65,7 +68,7 @@ def _one_row_per_changed_id(
     return sal, lvl
 
 
-def _timelines(events: DataFrame, salaries: DataFrame, levels: DataFrame) -> DataFrame:
+def _timelines(events: DataFrame, salaries: DataFrame, levels: DataFrame, block_size: int) -> DataFrame:
     """Each event with the id's salary row and level before and after it."""
     ids = events.select("id").distinct()
     base_sal = (
@@ -79,30 +82,36 @@ def _timelines(events: DataFrame, salaries: DataFrame, levels: DataFrame) -> Dat
         .agg(F.min("level").alias("base_limg"), F.count(F.lit(1)).alias("n_lvl"))
     )
     ev = events.join(base_sal, "id", "left").join(base_lvl, "id", "left")
-    before = Window.partitionBy("id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    ev = ev.withColumn("base_lvl_present", F.coalesce(F.col("n_lvl"), F.lit(0)) > 0)
     sal_ev, lvl_ev = F.col("feed") == "s", F.col("feed") == "l"
     # Presence after the last insert or delete; an update keeps presence.
-    s_present = F.coalesce(
-        F.last(F.when(sal_ev & F.col("op").isin("I", "D"), F.col("op") == "I"), ignorenulls=True).over(before),
-        F.col("base_simg").isNotNull(),
-    )
-    l_present = F.coalesce(
-        F.last(F.when(lvl_ev & F.col("op").isin("I", "D"), F.col("op") == "I"), ignorenulls=True).over(before),
-        F.col("base_lvl_present"),
+    ev = carry_last(
+        ev,
+        ["id"],
+        "seq",
+        block_size=block_size,
+        values={
+            "s_last_id": F.when(sal_ev & F.col("op").isin("I", "D"), F.col("op") == "I"),
+            "l_last_id": F.when(lvl_ev & F.col("op").isin("I", "D"), F.col("op") == "I"),
+        },
     )
-    ev = ev.withColumn("base_lvl_present", F.coalesce(F.col("n_lvl"), F.lit(0)) > 0)
-    ev = ev.withColumn("s_before", s_present).withColumn("l_before", l_present)
+    ev = ev.withColumn("s_before", F.coalesce(F.col("s_last_id"), F.col("base_simg").isNotNull()))
+    ev = ev.withColumn("l_before", F.coalesce(F.col("l_last_id"), F.col("base_lvl_present")))
     effective = (F.col("op") == "I") | ((F.col("op") == "U") & F.when(sal_ev, F.col("s_before")).otherwise(F.col("l_before")))
     ev = ev.withColumn("eff", effective | ((F.col("op") == "D") & F.when(sal_ev, F.col("s_before")).otherwise(F.col("l_before"))))
     # Image before: the last effective insert or update, else the initial row.
-    s_img = F.coalesce(
-        F.last(F.when(sal_ev & F.col("eff") & F.col("op").isin("I", "U"), F.col("simg")), ignorenulls=True).over(before),
-        F.col("base_simg"),
+    ev = carry_last(
+        ev,
+        ["id"],
+        "seq",
+        block_size=block_size,
+        values={
+            "s_set": F.when(sal_ev & F.col("eff") & F.col("op").isin("I", "U"), F.col("simg")),
+            "l_set": F.when(lvl_ev & F.col("eff") & F.col("op").isin("I", "U"), F.struct(F.col("limg").alias("v"))),
+        },
     )
-    l_set = F.last(
-        F.when(lvl_ev & F.col("eff") & F.col("op").isin("I", "U"), F.struct(F.col("limg").alias("v"))), ignorenulls=True
-    ).over(before)
-    ev = ev.withColumn("s_img_before", F.when(F.col("s_before"), s_img))
+    l_set = F.col("l_set")
+    ev = ev.withColumn("s_img_before", F.when(F.col("s_before"), F.coalesce(F.col("s_set"), F.col("base_simg"))))
     ev = ev.withColumn(
         "l_before_v", F.when(F.col("l_before"), F.coalesce(l_set.getField("v"), F.when(l_set.isNull(), F.col("base_limg"))))
     )
@@ -209,16 +218,21 @@ def _cohort_deltas(ev: DataFrame) -> DataFrame:
 
 
 def trigger_replay(
-    salaries: DataFrame, levels: DataFrame, salary_changes: DataFrame, level_changes: DataFrame
+    salaries: DataFrame,
+    levels: DataFrame,
+    salary_changes: DataFrame,
+    level_changes: DataFrame,
+    block_size: int = DEFAULT_BLOCK,
 ) -> DataFrame:
     """The summary as row-by-row triggers leave it after both feeds.
 
     Starts from the summary of the initial tables.  NULL-keyed rows appear once
-    per write that stored them.
+    per write that stored them.  `block_size` is the seq range one task scans
+    for a single id or cohort.
     """
     events = _events(salary_changes, level_changes)
     salaries, levels = _one_row_per_changed_id(salaries, levels, events)
-    ev = _timelines(events, salaries, levels)
+    ev = _timelines(events, salaries, levels, block_size)
     actions = _actions(ev)
     base = level_summary_state(salaries, levels)
 
@@ -267,11 +281,11 @@ def trigger_replay(
         *COHORT_KEY, "seq", F.lit(1).alias("ord"), F.lit(0).cast("long").alias("sum_salary"),
         F.lit(0).cast("long").alias("n_salaries"), "level", "loose",
     )
-    run = Window.partitionBy(*COHORT_KEY).orderBy("seq", "ord").rowsBetween(Window.unboundedPreceding, 0)
     c_vals = (
-        c_deltas.unionByName(c_marks)
-        .withColumn("rs", F.sum("sum_salary").over(run))
-        .withColumn("rn", F.sum("n_salaries").over(run))
+        running_sum(
+            c_deltas.unionByName(c_marks), COHORT_KEY, ["seq", "ord"], {"rs": "sum_salary", "rn": "n_salaries"},
+            block_size,
+        )
         .where(F.col("ord") == 1)
         .join(cohort_base, COHORT_KEY, "left")
         .select(

@@ -168,9 +168,10 @@ def test_trigger_replay_random_sequences(spark):
             else:
                 lvl_ev.append((seq, rng.choice(["I", "U", "D"]), i, rng.choice(["EN", "SE", None])))
         rng.shuffle(sal_ev)
+        # Small blocks make each id's and cohort's events span several scan blocks.
         got = [tuple(r) for r in trigger_replay(
             FX.salaries_df(spark), FX.levels_df(spark),
-            FX.salary_changes_df(spark, sal_ev), FX.level_changes_df(spark, lvl_ev)).collect()]
+            FX.salary_changes_df(spark, sal_ev), FX.level_changes_df(spark, lvl_ev), block_size=4).collect()]
         brute_sal = [(r[0], r[1], r[2], r[3], r[4]) for r in FX.SALARY_ROWS]
         want = brute_replay(brute_sal, FX.LEVEL_ROWS, sal_ev, lvl_ev)
         got, want = sorted(got, key=_key), sorted(want, key=_key)
