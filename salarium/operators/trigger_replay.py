@@ -33,6 +33,7 @@ from salarium.operators.changes import is_valid_change
 from salarium.operators.scans import DEFAULT_BLOCK, carry_last, running_sum
 from salarium.operators.summary import level_summary_state, mean_column
 from salarium.schema import COHORT_KEY, GROUP_KEY
+from salarium.sources.tables import write_table
 
 SAL_COLS = ["job_title", "work_year", "company_location", "salary_in_usd"]
 
@@ -223,16 +224,22 @@ def trigger_replay(
     salary_changes: DataFrame,
     level_changes: DataFrame,
     block_size: int = DEFAULT_BLOCK,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """The summary as row-by-row triggers leave it after both feeds.
 
     Starts from the summary of the initial tables.  NULL-keyed rows appear once
     per write that stored them.  `block_size` is the seq range one task scans
-    for a single id or cohort.
+    for a single id or cohort; `work_dir`, a shared folder, holds the per-event
+    timelines between the steps.
     """
     events = _events(salary_changes, level_changes)
     salaries, levels = _one_row_per_changed_id(salaries, levels, events)
     ev = _timelines(events, salaries, levels, block_size)
+    if work_dir:
+        # The timelines feed three consumers; written once, they are neither
+        # recomputed nor lost with an executor.
+        ev = write_table(ev, f"{work_dir}/timelines")
     actions = _actions(ev)
     base = level_summary_state(salaries, levels)
 

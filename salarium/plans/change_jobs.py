@@ -379,5 +379,6 @@ def trigger_faithful_maintenance(spark: SparkSession, data_dir: str) -> DataFram
     (NULL-keyed rows, emptied groups with NULL means, cohort means under one
     level, groups lost to level deletes) included."""
     salaries, levels, sal_c, lvl_c = _tables(spark, data_dir)
-    out = f"{new_run_dir(spark, 'trigger_faithful_maintenance')}/avg_salaries_with_level"
-    return write_table(trigger_replay(salaries, levels, sal_c, lvl_c), out)
+    run_dir = new_run_dir(spark, "trigger_faithful_maintenance")
+    replayed = trigger_replay(salaries, levels, sal_c, lvl_c, work_dir=run_dir)
+    return write_table(replayed, f"{run_dir}/avg_salaries_with_level")

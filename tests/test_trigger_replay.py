@@ -135,9 +135,12 @@ def _key(row):
     return tuple((x is None, str(x)) for x in row)
 
 
-def test_trigger_replay_equals_sequential(spark):
+def test_trigger_replay_equals_sequential(spark, scratch_dir):
     sal_rows, sal_c, lvl_c = _rows(spark)
-    got = [tuple(r) for r in trigger_replay(FX.salaries_df(spark), FX.levels_df(spark), sal_c, lvl_c).collect()]
+    replayed = trigger_replay(
+        FX.salaries_df(spark), FX.levels_df(spark), sal_c, lvl_c, work_dir=f"{scratch_dir}/replay-fixture"
+    )
+    got = [tuple(r) for r in replayed.collect()]
     brute_sal = [(r[0], r[1], r[2], r[3], r[4]) for r in sal_rows]
     want = brute_replay(brute_sal, FX.LEVEL_ROWS, SAL_EVENTS, LVL_EVENTS)
     got, want = sorted(got, key=_key), sorted(want, key=_key)
