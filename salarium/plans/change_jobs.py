@@ -112,6 +112,22 @@ def apply_winner_batch(
     new_sal, new_lvl = M.merged_tables(salaries, levels, sal_w, lvl_w)
     out["salaries"] = write_table(new_sal, f"{out_dir}/salaries")
     out["experience_levels"] = write_table(new_lvl, f"{out_dir}/experience_levels")
+    out.update(write_winner_summary(spark, salaries, levels, sal_w, lvl_w, out_dir, base_state))
+    return out
+
+
+def write_winner_summary(
+    spark: SparkSession,
+    salaries: DataFrame,
+    levels: DataFrame,
+    sal_w: DataFrame | None,
+    lvl_w: DataFrame | None,
+    out_dir: str,
+    base_state: DataFrame | None = None,
+) -> dict[str, DataFrame]:
+    """Write the summary state and the summary after the winners, from the tables
+    as they were before them (only the changed ids' rows are looked up)."""
+    out: dict[str, DataFrame] = {}
     state = M.patched_state(salaries, levels, _winner_versions(sal_w, lvl_w, spark), base_state)
     state = write_table(
         state.where((F.col("snap") == 1) & (F.col("n_pairs") > 0)).drop("snap", "touched", "n_pairs_before", "sum_before", "n_salaries_before"),

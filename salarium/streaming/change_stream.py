@@ -9,9 +9,17 @@ stream, so every micro-batch sees a consistent pair.  Each batch n:
    only winners whose seq is above the seq already applied for that id, so a
    redelivery or a row arriving after a later change is ignored;
 3. reads snapshot n-1 (the initial tables for the first batch) and writes
-   snapshot n under `state_dir/batch=n`: the applied seqs, salaries,
-   experience_levels, the summary state and, last, the summary (and the
-   models when asked).
+   snapshot n under `state_dir/batch=n`: the applied seqs, the salaries and
+   experience_levels snapshots, the summary state and, last, the summary (and
+   the models when asked).
+
+The table snapshots are stored merge-on-read: a base (the initial tables or
+the last compacted snapshot) plus an overlay holding, per id changed since
+that base, its latest applied change.  A batch rewrites only the overlays,
+whose size follows the ids changed since the base, not the tables; every
+`compact_every`-th batch writes the tables in full and starts a new, empty
+overlay.  The summary is maintained from the exact state, looking up only the
+changed ids' old rows.
 
 A batch only reads its predecessor and overwrites its own folder, so replaying
 it after a failure writes the same snapshot.  Spark's checkpoint records which
@@ -28,14 +36,20 @@ from pyspark.sql import functions as F
 
 from salarium.operators import changes as C
 from salarium.operators import trend as TR
-from salarium.plans.change_jobs import SALARY_PAYLOAD, apply_winner_batch, quarantine
-from salarium.schema import LEVEL_FEED, SALARY_COLUMN_TYPES, SALARY_FEED
+from salarium.plans.change_jobs import SALARY_PAYLOAD, quarantine, write_winner_summary
+from salarium.schema import LEVEL_FEED, SALARY_COLUMN_TYPES, SALARY_COLUMNS, SALARY_FEED
 from salarium.sources.tables import path_exists, write_table
 
 SALARY_FEED_SCHEMA = ", ".join(
     ["seq bigint", "op string", "changed_at timestamp_ntz"] + [f"{c} {t}" for c, t in SALARY_COLUMN_TYPES.items()]
 )
 LEVEL_FEED_SCHEMA = "seq bigint, op string, changed_at timestamp_ntz, id bigint, level string"
+SALARY_OVERLAY_SCHEMA = ", ".join(
+    ["id bigint", "seq bigint", "op string"] + [f"{c} {t}" for c, t in SALARY_COLUMN_TYPES.items() if c != "id"]
+)
+LEVEL_OVERLAY_SCHEMA = "id bigint, seq bigint, op string, level string"
+# Batches between full rewrites of the table snapshots.
+DEFAULT_COMPACT_EVERY = 16
 
 
 @dataclass
@@ -106,39 +120,109 @@ def _batch_ids(spark: SparkSession, state_dir: str) -> list[int]:
     return out
 
 
+@dataclass
+class Snapshot:
+    """Tables and state as of one batch: bases plus overlays of changed ids."""
+
+    base_batch: int | None
+    salaries_base: DataFrame
+    levels_base: DataFrame
+    salaries_overlay: DataFrame
+    levels_overlay: DataFrame
+    summary_state: DataFrame | None
+    applied: DataFrame
+
+    def salaries(self) -> DataFrame:
+        return C.apply_winners(self.salaries_base, self.salaries_overlay, SALARY_COLUMNS)
+
+    def levels(self) -> DataFrame:
+        return C.apply_winners(self.levels_base, self.levels_overlay, ["id", "level"])
+
+
+def load_snapshot(spark: SparkSession, paths: ChangeStreamPaths, batch_id: int | None) -> Snapshot:
+    """The snapshot written by `batch_id`, or the initial tables for None."""
+    if batch_id is None:
+        return Snapshot(
+            None,
+            spark.read.parquet(paths.salaries),
+            spark.read.parquet(paths.levels),
+            spark.createDataFrame([], SALARY_OVERLAY_SCHEMA),
+            spark.createDataFrame([], LEVEL_OVERLAY_SCHEMA),
+            None,
+            spark.createDataFrame([], "feed string, id bigint, seq bigint"),
+        )
+    p = batch_dir(paths.state_dir, batch_id)
+    base_batch = spark.read.parquet(f"{p}/base").first()["base_batch"]
+    if base_batch is None:
+        sal_base, lvl_base = spark.read.parquet(paths.salaries), spark.read.parquet(paths.levels)
+    else:
+        b = batch_dir(paths.state_dir, base_batch)
+        sal_base, lvl_base = spark.read.parquet(f"{b}/salaries"), spark.read.parquet(f"{b}/experience_levels")
+    return Snapshot(
+        base_batch,
+        sal_base,
+        lvl_base,
+        spark.read.parquet(f"{p}/salaries_overlay"),
+        spark.read.parquet(f"{p}/levels_overlay"),
+        spark.read.parquet(f"{p}/summary_state"),
+        spark.read.parquet(f"{p}/applied"),
+    )
+
+
+def _overlay(previous: DataFrame, winners: DataFrame, columns: list[str]) -> DataFrame:
+    """Latest applied change per id since the base: this batch's fresh winners
+    replace the earlier entries of their ids."""
+    kept = previous.join(winners.select("id"), "id", "left_anti")
+    return kept.select(*columns).unionByName(winners.select(*columns))
+
+
 def process_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, paths: ChangeStreamPaths, with_models: bool = False
+    spark: SparkSession,
+    batch: DataFrame,
+    batch_id: int,
+    paths: ChangeStreamPaths,
+    with_models: bool = False,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> None:
     """Apply one micro-batch of the combined stream; safe to replay."""
     out_dir = batch_dir(paths.state_dir, batch_id)
-    prev = latest_complete(spark, paths.state_dir, before=batch_id)
-    if prev is None:
-        salaries = spark.read.parquet(paths.salaries)
-        levels = spark.read.parquet(paths.levels)
-        base_state = None
-        applied = spark.createDataFrame([], "feed string, id bigint, seq bigint")
-    else:
-        p = batch_dir(paths.state_dir, prev)
-        salaries = spark.read.parquet(f"{p}/salaries")
-        levels = spark.read.parquet(f"{p}/experience_levels")
-        base_state = spark.read.parquet(f"{p}/summary_state")
-        applied = spark.read.parquet(f"{p}/applied")
+    prev = load_snapshot(spark, paths, latest_complete(spark, paths.state_dir, before=batch_id))
 
     rows = write_table(batch, f"{out_dir}/input")
     sal_c = rows.where(F.col("feed") == SALARY_FEED).drop("feed", "level")
     lvl_c = rows.where(F.col("feed") == LEVEL_FEED).select("seq", "op", "changed_at", "id", "level")
     write_table(quarantine(sal_c, lvl_c), f"{out_dir}/quarantine")
 
-    sal_w = _fresh(C.latest_changes(sal_c, SALARY_PAYLOAD), applied, SALARY_FEED)
-    lvl_w = _fresh(C.latest_changes(lvl_c, ["level"]), applied, LEVEL_FEED)
+    sal_w = _fresh(C.latest_changes(sal_c, SALARY_PAYLOAD), prev.applied, SALARY_FEED)
+    lvl_w = _fresh(C.latest_changes(lvl_c, ["level"]), prev.applied, LEVEL_FEED)
+    sal_w = write_table(sal_w, f"{out_dir}/salary_winners")
+    lvl_w = write_table(lvl_w, f"{out_dir}/level_winners")
     new_applied = (
-        applied.unionByName(sal_w.select(F.lit(SALARY_FEED).alias("feed"), "id", "seq"))
+        prev.applied.unionByName(sal_w.select(F.lit(SALARY_FEED).alias("feed"), "id", "seq"))
         .unionByName(lvl_w.select(F.lit(LEVEL_FEED).alias("feed"), "id", "seq"))
         .groupBy("feed", "id")
         .agg(F.max("seq").alias("seq"))
     )
     write_table(new_applied, f"{out_dir}/applied")
-    out = apply_winner_batch(spark, salaries, levels, sal_w, lvl_w, out_dir, base_state)
+
+    sal_cols = [f.name for f in prev.salaries_overlay.schema.fields]
+    lvl_cols = [f.name for f in prev.levels_overlay.schema.fields]
+    sal_overlay = _overlay(prev.salaries_overlay, sal_w, sal_cols)
+    lvl_overlay = _overlay(prev.levels_overlay, lvl_w, lvl_cols)
+    if (batch_id + 1) % compact_every == 0:
+        now = Snapshot(None, prev.salaries_base, prev.levels_base, sal_overlay, lvl_overlay, None, new_applied)
+        write_table(now.salaries(), f"{out_dir}/salaries")
+        write_table(now.levels(), f"{out_dir}/experience_levels")
+        sal_overlay = spark.createDataFrame([], prev.salaries_overlay.schema)
+        lvl_overlay = spark.createDataFrame([], prev.levels_overlay.schema)
+        base_batch = batch_id
+    else:
+        base_batch = prev.base_batch
+    write_table(sal_overlay, f"{out_dir}/salaries_overlay")
+    write_table(lvl_overlay, f"{out_dir}/levels_overlay")
+    write_table(spark.createDataFrame([(base_batch,)], "base_batch bigint"), f"{out_dir}/base")
+
+    out = write_winner_summary(spark, prev.salaries(), prev.levels(), sal_w, lvl_w, out_dir, prev.summary_state)
     if with_models:
         write_table(TR.model_table(TR.fit_series(out["summary"])), f"{out_dir}/models")
 
@@ -157,6 +241,7 @@ def run_change_stream(
     checkpoint: str,
     with_models: bool = False,
     max_files: int | None = None,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> None:
     """Process every change file available now, then stop.
 
@@ -164,7 +249,9 @@ def run_change_stream(
     """
     stream = combined_stream(spark, paths, max_files)
     query = (
-        stream.writeStream.foreachBatch(lambda df, bid: process_batch(spark, df, bid, paths, with_models))
+        stream.writeStream.foreachBatch(
+            lambda df, bid: process_batch(spark, df, bid, paths, with_models, compact_every)
+        )
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -176,10 +263,9 @@ def current_table(spark: SparkSession, paths: ChangeStreamPaths, name: str) -> D
     """A table of the newest complete snapshot, or the initial table before any batch."""
     marker = "models" if name == "models" else "avg_salaries_with_level"
     latest = latest_complete(spark, paths.state_dir, marker=marker)
+    if name in ("salaries", "experience_levels"):
+        snap = load_snapshot(spark, paths, latest)
+        return snap.salaries() if name == "salaries" else snap.levels()
     if latest is None:
-        if name == "salaries":
-            return spark.read.parquet(paths.salaries)
-        if name == "experience_levels":
-            return spark.read.parquet(paths.levels)
         raise FileNotFoundError(f"no complete snapshot of {name} under {paths.state_dir}")
     return spark.read.parquet(f"{batch_dir(paths.state_dir, latest)}/{name}")

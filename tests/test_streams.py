@@ -51,13 +51,15 @@ def test_change_stream_over_arrivals_and_restarts(spark, scratch_dir):
     for k in range(3):
         os.link(sal_files[k], os.path.join(staged_sal, os.path.basename(sal_files[k])))
         os.link(lvl_files[k], os.path.join(staged_lvl, os.path.basename(lvl_files[k])))
-        CS.run_change_stream(spark, paths, f"{run}/checkpoint", with_models=True, max_files=1)
+        # Compacting every second batch: batch 1 rewrites the tables, batches 0
+        # and 2 only write overlays (over the initial tables, then over batch 1).
+        CS.run_change_stream(spark, paths, f"{run}/checkpoint", with_models=True, max_files=1, compact_every=2)
     latest = CS.latest_complete(spark, paths.state_dir)
     # Replaying the last batch on its own input changes nothing.
     before = sorted(map(tuple, CS.current_table(spark, paths, "avg_salaries_with_level").collect()))
     spark.read.parquet(f"{CS.batch_dir(paths.state_dir, latest)}/input").write.parquet(f"{run}/replay")
     replay = spark.read.parquet(f"{run}/replay")
-    CS.process_batch(spark, replay, latest, paths, with_models=True)
+    CS.process_batch(spark, replay, latest, paths, with_models=True, compact_every=2)
     after = sorted(map(tuple, CS.current_table(spark, paths, "avg_salaries_with_level").collect()))
     assert before == after
     want = change_jobs.change_batch_apply(spark, folder).toPandas()
@@ -68,6 +70,7 @@ def test_change_stream_over_arrivals_and_restarts(spark, scratch_dir):
     lvl_want = change_jobs.levels_merge(spark, folder).toPandas()
     assert same_rows(CS.current_table(spark, paths, "experience_levels").toPandas(), lvl_want)[0]
     assert latest >= 2
+    assert CS.load_snapshot(spark, paths, latest).base_batch == 1
 
 
 def test_late_lower_seq_is_ignored(spark, scratch_dir):
