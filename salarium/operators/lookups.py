@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salarium.functions.columns import no_null
-from salarium.operators.summary import mean_column, salary_level_join
+from salarium.operators.summary import mean_column, pair_state
 from salarium.schema import COHORT_KEY
 
 
@@ -104,16 +104,11 @@ def cohort_peer_summary(level_changes: DataFrame, salaries: DataFrame, levels: D
         )
         .select(*COHORT_KEY, "n_peers", mean_column().alias("cohort_salary"))
     )
-    per_level = (
-        salary_level_join(salaries, levels)
-        .where(no_null(COHORT_KEY) & F.col("level").isNotNull())
-        .groupBy(*COHORT_KEY, F.col("level").alias("new_level"))
-        .agg(
-            F.count(F.lit(1)).alias("n_same_level"),
-            F.sum("salary_in_usd").alias("sum_salary"),
-            F.count("salary_in_usd").alias("n_salaries"),
-        )
-        .select(*COHORT_KEY, "new_level", "n_same_level", mean_column().alias("level_salary"))
+    per_level = pair_state(salaries, levels).select(
+        *COHORT_KEY,
+        F.col("level").alias("new_level"),
+        F.col("n_pairs").alias("n_same_level"),
+        mean_column().alias("level_salary"),
     )
     return (
         anchors.join(cohort, COHORT_KEY, "left")

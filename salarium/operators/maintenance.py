@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salarium.operators.changes import apply_winners, is_valid_change
-from salarium.operators.summary import group_state, level_summary_state, mean_column
+from salarium.operators.summary import level_summary_state, mean_column, pair_state
 from salarium.schema import GROUP_KEY, SALARY_COLUMN_TYPES, SALARY_COLUMNS
 
 
@@ -130,13 +130,13 @@ def patched_state(
     changed = versions.salaries.select("id").unionByName(versions.levels.select("id")).distinct()
     old_sal = salaries.join(changed, "id", "left_semi")
     old_lvl = levels.join(changed, "id", "left_semi")
-    old = group_state(old_sal.join(old_lvl.select("id", "level"), "id", "inner"))
+    old = pair_state(old_sal, old_lvl)
 
     grid = changed.select("id", F.explode(F.sequence(F.lit(1), F.lit(versions.n_snaps))).alias("snap"))
     sal_cols = ["id", "job_title", "work_year", "company_location", "salary_in_usd"]
     new_sal = _rows_per_snapshot(old_sal, versions.salaries, grid, sal_cols)
     new_lvl = _rows_per_snapshot(old_lvl, versions.levels, grid, ["id", "level"])
-    new = group_state(new_sal.join(new_lvl, ["snap", "id"], "inner"), extra=["snap"])
+    new = pair_state(new_sal, new_lvl, by=["snap", "id"], extra=["snap"])
 
     snaps = F.explode(F.sequence(F.lit(1), F.lit(versions.n_snaps))).alias("snap")
     state_cols = ["sum_salary", "n_salaries", "n_pairs"]

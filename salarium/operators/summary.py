@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salarium.functions.columns import no_null
+from salarium.operators.scans import DEFAULT_BLOCK, running_sum
 from salarium.schema import COHORT_KEY, GROUP_KEY, SALARY_COLUMNS
 
 
@@ -58,9 +59,43 @@ def state_to_summary(state: DataFrame, extra: list[str] | None = None) -> DataFr
     )
 
 
+def pair_state(
+    salaries: DataFrame, levels: DataFrame, by: list[str] | None = None, extra: list[str] | None = None
+) -> DataFrame:
+    """Additive state per group of the salary-level pairs, without forming them.
+
+    Equal to `group_state` over the inner join on `by` (default: id), but both
+    sides are first reduced to one row per `by` and distinct cohort or level,
+    and the pairs are counted as products.  An id repeated on both sides then
+    costs a row per distinct cohort and level, not one row per pair.  `extra`
+    columns (part of `by`) are kept in the group.
+    """
+    by = by or ["id"]
+    extra = extra or []
+    sal = (
+        salaries.where(no_null(COHORT_KEY))
+        .groupBy(*by, *COHORT_KEY)
+        .agg(
+            F.sum("salary_in_usd").alias("s"),
+            F.count("salary_in_usd").alias("c"),
+            F.count(F.lit(1)).alias("r"),
+        )
+    )
+    lvl = levels.where(F.col("level").isNotNull()).groupBy(*by, "level").agg(F.count(F.lit(1)).alias("m"))
+    return (
+        sal.join(lvl, by, "inner")
+        .groupBy(*extra, *GROUP_KEY)
+        .agg(
+            F.sum(F.col("s") * F.col("m")).alias("sum_salary"),
+            F.sum(F.col("c") * F.col("m")).alias("n_salaries"),
+            F.sum(F.col("r") * F.col("m")).alias("n_pairs"),
+        )
+    )
+
+
 def level_summary_state(salaries: DataFrame, levels: DataFrame) -> DataFrame:
     """Additive state of the level summary, one row per group."""
-    return group_state(salary_level_join(salaries, levels))
+    return pair_state(salaries, levels)
 
 
 def level_summary(salaries: DataFrame, levels: DataFrame) -> DataFrame:
@@ -141,23 +176,37 @@ def salary_id_conflicts(salaries: DataFrame) -> DataFrame:
 
 
 def salary_quantiles_by_group(
-    salaries: DataFrame, levels: DataFrame, accuracy: int = 10000
+    salaries: DataFrame, levels: DataFrame, block_size: int = DEFAULT_BLOCK
 ) -> DataFrame:
-    """Approximate median and 90th percentile salary per level group.
-
-    percentile_approx keeps a mergeable sketch per group, so a hot group is
-    summarised on every map task instead of being sorted in one.
+    """Median and 90th percentile salary per level group, by nearest rank.
+
+    Pairs are never formed: each side is reduced per id first, and every
+    distinct salary of a group carries its number of pairs as a weight.  A
+    blocked running sum of the weights in salary order gives each value's last
+    rank, so p50 and p90 are the exact values at ranks ceil(0.5 n) and
+    ceil(0.9 n), and a group with many distinct salaries is ranked by many
+    tasks (at most `block_size` salary units per task and group).
     """
-    pairs = salary_level_join(salaries, levels).where(F.col("salary_in_usd").isNotNull())
-    pairs = pairs.where(no_null(GROUP_KEY))
-    q = F.percentile_approx("salary_in_usd", [0.5, 0.9], accuracy)
-    return (
-        pairs.groupBy(*GROUP_KEY)
-        .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-        .select(
-            *GROUP_KEY,
-            "n",
-            F.col("q")[0].cast("bigint").alias("p50"),
-            F.col("q")[1].cast("bigint").alias("p90"),
-        )
+    sal = (
+        salaries.where(no_null(COHORT_KEY) & F.col("salary_in_usd").isNotNull())
+        .groupBy("id", *COHORT_KEY, "salary_in_usd")
+        .agg(F.count(F.lit(1)).alias("r"))
+    )
+    lvl = levels.where(F.col("level").isNotNull()).groupBy("id", "level").agg(F.count(F.lit(1)).alias("m"))
+    weights = (
+        sal.join(lvl, "id", "inner")
+        .groupBy(*GROUP_KEY, "salary_in_usd")
+        .agg(F.sum(F.col("r") * F.col("m")).alias("w"))
+    )
+    ranked = running_sum(weights, GROUP_KEY, ["salary_in_usd"], {"upto": "w"}, block_size)
+    totals = weights.groupBy(*GROUP_KEY).agg(F.sum("w").alias("n"))
+    at = ranked.join(totals, GROUP_KEY, "inner")
+
+    def value_at(p: float):
+        return F.min(F.when(F.col("upto") >= F.ceil(F.lit(p) * F.col("n")), F.col("salary_in_usd")))
+
+    return at.groupBy(*GROUP_KEY).agg(
+        F.first("n").cast("bigint").alias("n"),
+        value_at(0.5).cast("bigint").alias("p50"),
+        value_at(0.9).cast("bigint").alias("p90"),
     )

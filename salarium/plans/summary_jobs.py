@@ -64,10 +64,33 @@ def salary_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def salary_quantiles_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median and 90th percentile salary per level group."""
+    """Median and 90th percentile salary per level group (exact nearest rank)."""
     return S.salary_quantiles_by_group(*_inputs(spark, data_dir))
 
 
+# Reference SQL (DuckDB) of the per-group salary quantiles: the salary at rank
+# ceil(0.5 n) and ceil(0.9 n) of the group's pairs in ascending order.
+SALARY_QUANTILES_SQL = """
+WITH pairs AS (
+  SELECT s.job_title, s.work_year, s.company_location, e.level, s.salary_in_usd
+  FROM salaries s JOIN experience_levels e ON s.id = e.id
+  WHERE s.job_title IS NOT NULL AND s.work_year IS NOT NULL
+    AND s.company_location IS NOT NULL AND e.level IS NOT NULL
+    AND s.salary_in_usd IS NOT NULL
+), ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY job_title, work_year, company_location, level
+                            ORDER BY salary_in_usd) AS rn,
+         count(*) OVER (PARTITION BY job_title, work_year, company_location, level) AS n
+  FROM pairs
+)
+SELECT job_title, work_year, company_location, level, CAST(n AS BIGINT) AS n,
+       CAST(min(CASE WHEN rn >= ceil(0.5 * n) THEN salary_in_usd END) AS BIGINT) AS p50,
+       CAST(min(CASE WHEN rn >= ceil(0.9 * n) THEN salary_in_usd END) AS BIGINT) AS p90
+FROM ranked
+GROUP BY job_title, work_year, company_location, level, n
+"""
+
 # Reference SQL (DuckDB) of the level summary rebuild.
 LEVEL_SUMMARY_SQL = """
 SELECT s.job_title, s.work_year, s.company_location, e.level,

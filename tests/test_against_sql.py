@@ -14,6 +14,7 @@ CASES = [
     (summary_jobs.cohort_avg, summary_jobs.COHORT_AVG_SQL),
     (summary_jobs.level_premium_by_cohort, summary_jobs.LEVEL_PREMIUM_SQL),
     (summary_jobs.salary_id_conflicts, summary_jobs.SALARY_ID_CONFLICTS_SQL),
+    (summary_jobs.salary_quantiles_by_group, summary_jobs.SALARY_QUANTILES_SQL),
     (change_jobs.change_feed_validation, change_jobs.CHANGE_FEED_VALIDATION_SQL),
     (change_jobs.change_feed_latest, change_jobs.CHANGE_FEED_LATEST_SQL),
     (change_jobs.salaries_merge, change_jobs.SALARIES_MERGE_SQL),

@@ -42,3 +42,33 @@ def test_running_sum_equals_window(spark):
         assert sorted(map(tuple, got.select("k", "o", "t", "rs").collect()), key=repr) == sorted(
             map(tuple, want.select("k", "o", "t", "rs").collect()), key=repr
         )
+
+
+def test_quantiles_with_small_blocks_equal_nearest_rank(spark):
+    from salarium.operators.summary import salary_quantiles_by_group
+
+    # made-up rows: id 1 repeated on both sides, a null salary, a null level
+    sal = spark.createDataFrame(
+        [(1, "DA", 2024, "IN", 100), (1, "DA", 2024, "IN", 300), (1, "DA", 2024, "IN", 300),
+         (2, "DA", 2024, "IN", 50), (3, "DA", 2024, "IN", None), (4, "DA", 2024, "IN", 900),
+         (5, "DS", 2023, "US", 70)],
+        "id long, job_title string, work_year long, company_location string, salary_in_usd long",
+    )
+    lvl = spark.createDataFrame(
+        [(1, "EN"), (1, "EN"), (2, "EN"), (3, "EN"), (4, None), (5, "SE"), (5, "EN")], "id long, level string"
+    )
+    pairs = {}
+    for i, j, y, c, v in sal.collect():
+        for li, lv in lvl.collect():
+            if li == i and lv is not None and v is not None:
+                pairs.setdefault((j, y, c, lv), []).append(v)
+
+    def at(vals, p):
+        import math
+
+        return sorted(vals)[math.ceil(p * len(vals)) - 1]
+
+    want = sorted((*k, len(v), at(v, 0.5), at(v, 0.9)) for k, v in pairs.items())
+    for block in [1, 64, 1 << 16]:
+        got = sorted(map(tuple, salary_quantiles_by_group(sal, lvl, block_size=block).collect()))
+        assert got == want
