@@ -65,20 +65,31 @@ def salary_count_by_id(level_changes: DataFrame, salaries: DataFrame) -> DataFra
 
 
 def changed_level_filter(level_changes: DataFrame, levels: DataFrame) -> DataFrame:
-    """Level updates that change the stored level, nulls compared as values."""
+    """Level updates that change the stored level, nulls compared as values.
+
+    An update passes when its id has no level row or any stored level row
+    differs from it.  Stored rows are reduced to one row per id (smallest and
+    largest level, whether a null is among them) before the join, so an id
+    with very many level rows costs one row, not one comparison per row.
+    """
     cands = (
         distinct_changes(level_changes)
         .where((F.col("op") == "U") & F.col("id").isNotNull())
         .select("seq", "id", "level")
     )
-    stored = levels.select("id", F.col("level").alias("old_level"))
-    no_row = cands.join(stored, "id", "left_anti")
-    differs = cands.join(
-        stored,
-        (cands["id"] == stored["id"]) & ~cands["level"].eqNullSafe(stored["old_level"]),
-        "left_semi",
+    stored = levels.where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.max(F.col("level").isNull()).alias("any_null"),
+        F.min("level").alias("lo"),
+        F.max("level").alias("hi"),
+    )
+    all_same = F.when(F.col("level").isNull(), F.col("lo").isNull()).otherwise(
+        ~F.col("any_null") & (F.col("lo") == F.col("level")) & (F.col("hi") == F.col("level"))
+    )
+    return (
+        cands.join(stored, "id", "left")
+        .where(F.col("any_null").isNull() | ~all_same)
+        .select("seq", "id", "level")
     )
-    return no_row.unionByName(differs).select("seq", "id", "level")
 
 
 def cohort_peer_summary(level_changes: DataFrame, salaries: DataFrame, levels: DataFrame) -> DataFrame:
