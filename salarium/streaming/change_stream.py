@@ -9,17 +9,17 @@ stream, so every micro-batch sees a consistent pair.  Each batch n:
    only winners whose seq is above the seq already applied for that id, so a
    redelivery or a row arriving after a later change is ignored;
 3. reads snapshot n-1 (the initial tables for the first batch) and writes
-   snapshot n under `state_dir/batch=n`: the applied seqs, the salaries and
-   experience_levels snapshots, the summary state and, last, the summary (and
-   the models when asked).
+   snapshot n under `state_dir/batch=n`: the salaries and experience_levels
+   snapshots with the applied seqs, the summary state and, last, the summary
+   (and the models when asked).
 
 The table snapshots are stored merge-on-read: a base (the initial tables or
 the last compacted snapshot) plus an overlay holding, per id changed since
-that base, its latest applied change.  A batch rewrites only the overlays,
-whose size follows the ids changed since the base, not the tables; every
-`compact_every`-th batch writes the tables in full and starts a new, empty
-overlay.  The summary is maintained from the exact state, looking up only the
-changed ids' old rows.
+that base, its latest applied change (so also its applied seq).  A batch
+rewrites only the overlays, whose size follows the ids changed since the base,
+not the tables; every `compact_every`-th batch writes the tables and the
+applied seqs in full and starts a new, empty overlay.  The summary is
+maintained from the exact state, looking up only the changed ids' old rows.
 
 A batch only reads its predecessor and overwrites its own folder, so replaying
 it after a failure writes the same snapshot.  Spark's checkpoint records which
@@ -48,6 +48,7 @@ SALARY_OVERLAY_SCHEMA = ", ".join(
     ["id bigint", "seq bigint", "op string"] + [f"{c} {t}" for c, t in SALARY_COLUMN_TYPES.items() if c != "id"]
 )
 LEVEL_OVERLAY_SCHEMA = "id bigint, seq bigint, op string, level string"
+APPLIED_SCHEMA = "feed string, id bigint, seq bigint"
 # Batches between full rewrites of the table snapshots.
 DEFAULT_COMPACT_EVERY = 16
 
@@ -130,7 +131,7 @@ class Snapshot:
     salaries_overlay: DataFrame
     levels_overlay: DataFrame
     summary_state: DataFrame | None
-    applied: DataFrame
+    applied_base: DataFrame
 
     def salaries(self) -> DataFrame:
         return C.apply_winners(self.salaries_base, self.salaries_overlay, SALARY_COLUMNS)
@@ -138,6 +139,13 @@ class Snapshot:
     def levels(self) -> DataFrame:
         return C.apply_winners(self.levels_base, self.levels_overlay, ["id", "level"])
 
+    def applied(self) -> DataFrame:
+        """Applied seqs per feed and id: the base's, then the overlays' (which
+        hold the latest applied change of every id changed since the base)."""
+        sal = self.salaries_overlay.select(F.lit(SALARY_FEED).alias("feed"), "id", "seq")
+        lvl = self.levels_overlay.select(F.lit(LEVEL_FEED).alias("feed"), "id", "seq")
+        return self.applied_base.unionByName(sal).unionByName(lvl)
+
 
 def load_snapshot(spark: SparkSession, paths: ChangeStreamPaths, batch_id: int | None) -> Snapshot:
     """The snapshot written by `batch_id`, or the initial tables for None."""
@@ -149,15 +157,17 @@ def load_snapshot(spark: SparkSession, paths: ChangeStreamPaths, batch_id: int |
             spark.createDataFrame([], SALARY_OVERLAY_SCHEMA),
             spark.createDataFrame([], LEVEL_OVERLAY_SCHEMA),
             None,
-            spark.createDataFrame([], "feed string, id bigint, seq bigint"),
+            spark.createDataFrame([], APPLIED_SCHEMA),
         )
     p = batch_dir(paths.state_dir, batch_id)
     base_batch = spark.read.parquet(f"{p}/base").first()["base_batch"]
     if base_batch is None:
         sal_base, lvl_base = spark.read.parquet(paths.salaries), spark.read.parquet(paths.levels)
+        applied_base = spark.createDataFrame([], APPLIED_SCHEMA)
     else:
         b = batch_dir(paths.state_dir, base_batch)
         sal_base, lvl_base = spark.read.parquet(f"{b}/salaries"), spark.read.parquet(f"{b}/experience_levels")
+        applied_base = spark.read.parquet(f"{b}/applied")
     return Snapshot(
         base_batch,
         sal_base,
@@ -165,7 +175,7 @@ def load_snapshot(spark: SparkSession, paths: ChangeStreamPaths, batch_id: int |
         spark.read.parquet(f"{p}/salaries_overlay"),
         spark.read.parquet(f"{p}/levels_overlay"),
         spark.read.parquet(f"{p}/summary_state"),
-        spark.read.parquet(f"{p}/applied"),
+        applied_base,
     )
 
 
@@ -193,26 +203,21 @@ def process_batch(
     lvl_c = rows.where(F.col("feed") == LEVEL_FEED).select("seq", "op", "changed_at", "id", "level")
     write_table(quarantine(sal_c, lvl_c), f"{out_dir}/quarantine")
 
-    sal_w = _fresh(C.latest_changes(sal_c, SALARY_PAYLOAD), prev.applied, SALARY_FEED)
-    lvl_w = _fresh(C.latest_changes(lvl_c, ["level"]), prev.applied, LEVEL_FEED)
+    applied = prev.applied()
+    sal_w = _fresh(C.latest_changes(sal_c, SALARY_PAYLOAD), applied, SALARY_FEED)
+    lvl_w = _fresh(C.latest_changes(lvl_c, ["level"]), applied, LEVEL_FEED)
     sal_w = write_table(sal_w, f"{out_dir}/salary_winners")
     lvl_w = write_table(lvl_w, f"{out_dir}/level_winners")
-    new_applied = (
-        prev.applied.unionByName(sal_w.select(F.lit(SALARY_FEED).alias("feed"), "id", "seq"))
-        .unionByName(lvl_w.select(F.lit(LEVEL_FEED).alias("feed"), "id", "seq"))
-        .groupBy("feed", "id")
-        .agg(F.max("seq").alias("seq"))
-    )
-    write_table(new_applied, f"{out_dir}/applied")
 
     sal_cols = [f.name for f in prev.salaries_overlay.schema.fields]
     lvl_cols = [f.name for f in prev.levels_overlay.schema.fields]
     sal_overlay = _overlay(prev.salaries_overlay, sal_w, sal_cols)
     lvl_overlay = _overlay(prev.levels_overlay, lvl_w, lvl_cols)
     if (batch_id + 1) % compact_every == 0:
-        now = Snapshot(None, prev.salaries_base, prev.levels_base, sal_overlay, lvl_overlay, None, new_applied)
+        now = Snapshot(None, prev.salaries_base, prev.levels_base, sal_overlay, lvl_overlay, None, prev.applied_base)
         write_table(now.salaries(), f"{out_dir}/salaries")
         write_table(now.levels(), f"{out_dir}/experience_levels")
+        write_table(now.applied().groupBy("feed", "id").agg(F.max("seq").alias("seq")), f"{out_dir}/applied")
         sal_overlay = spark.createDataFrame([], prev.salaries_overlay.schema)
         lvl_overlay = spark.createDataFrame([], prev.levels_overlay.schema)
         base_batch = batch_id

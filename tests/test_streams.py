@@ -6,6 +6,7 @@ import os
 import uuid
 
 import duckdb
+import pytest
 
 from helpers import data_dir, same_rows
 from salarium.plans import change_jobs, upload_jobs
@@ -73,7 +74,8 @@ def test_change_stream_over_arrivals_and_restarts(spark, scratch_dir):
     assert CS.load_snapshot(spark, paths, latest).base_batch == 1
 
 
-def test_late_lower_seq_is_ignored(spark, scratch_dir):
+@pytest.mark.parametrize("compact_every", [1, 16])
+def test_late_lower_seq_is_ignored(spark, scratch_dir, compact_every):
     import fixture_data as FX
 
     run = f"{scratch_dir}/late-{uuid.uuid4().hex}"
@@ -84,9 +86,10 @@ def test_late_lower_seq_is_ignored(spark, scratch_dir):
     # seq 5 moves salary 3 to 2024; seq 4 (older, delivered later) must not undo it
     FX.salary_changes_df(spark, [(5, "U", 3, 2024, "Data Analyst", "IN", 18000)]).write.parquet(f"{sal_dir}/a")
     FX.level_changes_df(spark, []).write.parquet(f"{lvl_dir}/a")
-    CS.run_change_stream(spark, paths, f"{run}/checkpoint")
+    # compact_every=1 moves the applied seq into the compacted base before seq 4 arrives
+    CS.run_change_stream(spark, paths, f"{run}/checkpoint", compact_every=compact_every)
     FX.salary_changes_df(spark, [(4, "U", 3, 2025, "Data Analyst", "IN", 1)]).write.parquet(f"{sal_dir}/b")
-    CS.run_change_stream(spark, paths, f"{run}/checkpoint")
+    CS.run_change_stream(spark, paths, f"{run}/checkpoint", compact_every=compact_every)
     rows = {r.id: r for r in CS.current_table(spark, paths, "salaries").collect()}
     assert rows[3].work_year == 2024 and rows[3].salary_in_usd == 18000
 
