@@ -92,7 +92,7 @@ def _extended_windows(length: int):
     return run
 
 
-def _remove(length: int):
+def _remove(length: int, keep_layout: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             has_id = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
@@ -110,7 +110,11 @@ def _remove(length: int):
                 n_removed = before[r.starts[1:]] - before[r.starts[:-1]]
                 raw, texts = data.tobytes(), []
                 for i, gone in enumerate(n_removed):
-                    words = raw[offsets[i] : offsets[i + 1]].split()
+                    text = raw[offsets[i] : offsets[i + 1]]
+                    if keep_layout and not gone:
+                        texts.append(text.decode())
+                        continue
+                    words = text.split()
                     if gone:
                         flags = removed[r.starts[i] : r.starts[i + 1]]
                         words = [w for w, f in zip(words, flags) if not f]
@@ -128,12 +132,13 @@ def _remove(length: int):
     return run
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 20, keep_layout: bool = False) -> DataFrame:
     """Each document without the words of passages that start earlier in the corpus.
 
     `docs` needs doc_id and text (null: no words); other columns are ignored and
     `length` is even.  Returns per row doc_id, n_words, n_removed and kept_text,
-    the words left joined by single spaces.
+    the words left joined by single spaces.  With `keep_layout`, texts that lose
+    nothing stay as they are.
     """
     # Both later steps join this same selection by doc_id, so it is shuffled once.
     texts = docs.select("doc_id", "text")
@@ -149,5 +154,5 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
         .groupBy("doc_id").agg(F.collect_list("hash").alias("earliest"))
     )
     return judged.join(earliest, "doc_id", "left").mapInArrow(
-        _remove(length), "doc_id long, n_words long, n_removed long, kept_text string"
+        _remove(length, keep_layout), "doc_id long, n_words long, n_removed long, kept_text string"
     )
