@@ -17,7 +17,7 @@ How links are found without forming all pairs of a group:
    posterior probability of reaching the threshold falls under `miss`.  What
    survives is decided on the full sets.
 4. Used pivots leave their buckets, buckets within one component are finished,
-   and the number of pivots per bucket doubles.  The search ends when no bucket
+   and the number of pivots per bucket grows eightfold.  The search ends when no bucket
    is left, so every pair that shares a bucket was compared or already joined.
 
 Rows with a null doc_id are returned unlinked and kept.  Rows that repeat a
@@ -43,6 +43,7 @@ SHINGLE_WORDS = 5
 BANDS = 24
 ROWS = 5
 BATCH = 24
+GROWTH = 8
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -169,7 +170,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-6) -> D
     labels = spark.createDataFrame([], "id long, component long")
     step = 0
     while not members.isEmpty():
-        pivots = members.groupBy("bucket", F.pmod(F.xxhash64("rep", F.lit(step)), F.lit(1 << step)).alias("slot")).agg(
+        pivots = members.groupBy("bucket", F.pmod(F.xxhash64("rep", F.lit(step)), F.lit(GROWTH**step)).alias("slot")).agg(
             F.max(F.struct("crowd", -F.col("rep"))).alias("best")
         ).select("bucket", (-F.col("best.col2")).alias("pivot"))
         labelled = members.join(labels.withColumnRenamed("id", "rep"), "rep", "left").withColumn(
@@ -192,8 +193,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-6) -> D
             .join(wanted.toDF("a", "text_a"), "a")
             .mapInArrow(_confirm(percent), "a long, b long")
         )
-        links = links.unionByName(write_table(found, f"{root}/links_{step}"))
-        labels = connected_components(links, f"{root}/components_{step}")
+        found = write_table(found, f"{root}/links_{step}")
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            labels = connected_components(links, f"{root}/components_{step}")
         rest = members.join(pivots.select("bucket", F.col("pivot").alias("rep")), ["bucket", "rep"], "left_anti")
         open_buckets = (
             rest.join(labels.withColumnRenamed("id", "rep"), "rep", "left")
