@@ -8,7 +8,7 @@ contributions of changed records and still equal a full rebuild bit for bit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salarium.functions.columns import no_null
@@ -28,6 +28,12 @@ def salary_level_join(salaries: DataFrame, levels: DataFrame) -> DataFrame:
     ).join(levels.select("id", "level"), "id", "inner")
 
 
+def exact_sum(column: str | Column) -> Column:
+    """Sum of whole numbers that may pass the range of BIGINT."""
+    value = F.col(column) if isinstance(column, str) else column
+    return F.sum(value.cast("decimal(38,0)"))
+
+
 def mean_column(sum_col: str = "sum_salary", n_col: str = "n_salaries"):
     """Mean from an exact sum and count; null when nothing was averaged."""
     return F.try_divide(F.col(sum_col).cast("double"), F.col(n_col))
@@ -44,7 +50,7 @@ def group_state(pairs: DataFrame, keys: list[str] = GROUP_KEY, extra: list[str]
         pairs.where(no_null(keys))
         .groupBy(*extra, *keys)
         .agg(
-            F.sum("salary_in_usd").alias("sum_salary"),
+            exact_sum("salary_in_usd").alias("sum_salary"),
             F.count("salary_in_usd").alias("n_salaries"),
             F.count(F.lit(1)).alias("n_pairs"),
         )
@@ -76,7 +82,7 @@ def pair_state(
         salaries.where(no_null(COHORT_KEY))
         .groupBy(*by, *COHORT_KEY)
         .agg(
-            F.sum("salary_in_usd").alias("s"),
+            exact_sum("salary_in_usd").alias("s"),
             F.count("salary_in_usd").alias("c"),
             F.count(F.lit(1)).alias("r"),
         )
@@ -86,7 +92,7 @@ def pair_state(
         sal.join(lvl, by, "inner")
         .groupBy(*extra, *GROUP_KEY)
         .agg(
-            F.sum(F.col("s") * F.col("m")).alias("sum_salary"),
+            exact_sum(F.col("s") * F.col("m")).alias("sum_salary"),
             F.sum(F.col("c") * F.col("m")).alias("n_salaries"),
             F.sum(F.col("r") * F.col("m")).alias("n_pairs"),
         )
@@ -109,7 +115,7 @@ def cohort_avg(salaries: DataFrame) -> DataFrame:
         salaries.where(no_null(COHORT_KEY))
         .groupBy(*COHORT_KEY)
         .agg(
-            F.sum("salary_in_usd").alias("sum_salary"),
+            exact_sum("salary_in_usd").alias("sum_salary"),
             F.count(F.lit(1)).alias("n_records"),
             F.count("salary_in_usd").alias("n_salaries"),
         )

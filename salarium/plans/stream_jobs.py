@@ -9,25 +9,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salarium.schema import LEVEL_FEED, SALARY_FEED
-from salarium.sources.tables import new_run_dir, table_path
+from salarium.sources.tables import is_folder, new_run_dir, table_path
 from salarium.streaming.change_stream import ChangeStreamPaths, current_table, run_change_stream
 
 
-def _paths(data_dir: str, state_dir: str) -> ChangeStreamPaths:
+def _feed(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder to stream a feed from, and the file in it where the feed is a single file."""
+    path = table_path(data_dir, name)
+    return (path, None) if is_folder(spark, path) else (data_dir, f"{name}.parquet")
+
+
+def _paths(spark: SparkSession, data_dir: str, state_dir: str) -> ChangeStreamPaths:
+    salary_feed, salary_glob = _feed(spark, data_dir, SALARY_FEED)
+    level_feed, level_glob = _feed(spark, data_dir, LEVEL_FEED)
     return ChangeStreamPaths(
-        salary_feed=data_dir,
-        level_feed=data_dir,
+        salary_feed=salary_feed,
+        level_feed=level_feed,
         salaries=table_path(data_dir, "salaries"),
         levels=table_path(data_dir, "experience_levels"),
         state_dir=f"{state_dir}/state",
-        salary_glob=f"{SALARY_FEED}.parquet",
-        level_glob=f"{LEVEL_FEED}.parquet",
+        salary_glob=salary_glob,
+        level_glob=level_glob,
     )
 
 
 def _run(spark: SparkSession, data_dir: str, job: str, with_models: bool) -> ChangeStreamPaths:
     run_dir = new_run_dir(spark, job)
-    paths = _paths(data_dir, run_dir)
+    paths = _paths(spark, data_dir, run_dir)
     run_change_stream(spark, paths, f"{run_dir}/checkpoint", with_models=with_models)
     return paths
 

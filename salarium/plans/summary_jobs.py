@@ -23,13 +23,13 @@ def rebuild_level_summary(
 ) -> DataFrame:
     """Replace the avg_salaries_with_level table and its additive state.
 
-    The table is written in key order; the state beside it lets later change
+    The table is written and returned in key order; the state beside it lets later change
     batches patch the summary instead of rebuilding it.
     """
     state = write_table(S.level_summary_state(salaries, levels), f"{out_dir}/summary_state")
     return write_table(
         S.state_to_summary(state), f"{out_dir}/avg_salaries_with_level", order_by=GROUP_KEY
-    )
+    ).orderBy(*GROUP_KEY)
 
 
 def level_summary_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,6 +77,13 @@ def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType)
     return spark.read.parquet(path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, such as a table written in parts."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and fs.getFileStatus(hpath).isDirectory()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Spark can reach."""
     jvm = spark.sparkContext._jvm

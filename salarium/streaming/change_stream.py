@@ -49,6 +49,8 @@ SALARY_OVERLAY_SCHEMA = ", ".join(
 )
 LEVEL_OVERLAY_SCHEMA = "id bigint, seq bigint, op string, level string"
 APPLIED_SCHEMA = "feed string, id bigint, seq bigint"
+# Spark skips files much older than the newest one it has seen; a late delivery may be any age.
+ANY_AGE = "36500d"
 # Batches between full rewrites of the table snapshots.
 DEFAULT_COMPACT_EVERY = 16
 
@@ -76,7 +78,7 @@ def feed_stream(spark: SparkSession, folder: str, schema: str, feed: str, glob:
 
     Files are found in sub-folders too, so each delivery may be a folder of parts.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files:

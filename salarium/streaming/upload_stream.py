@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from salarium.operators import loading as LD
 from salarium.sources.tables import path_exists
+from salarium.streaming.change_stream import ANY_AGE
 
 # File names of uploads: the file id followed by `.csv`.
 FILE_ID_PATTERN = r"([0-9]+)\.csv$"
@@ -25,6 +26,7 @@ FILE_ID_PATTERN = r"([0-9]+)\.csv$"
 def upload_file_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Files of `folder` as rows (file_id, file_name, received_at, target, content)."""
     reader = spark.readStream.format("text").option("wholetext", "true").option("pathGlobFilter", "*.csv")
+    reader = reader.option("maxFileAge", ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     files = reader.load(folder)
