@@ -56,7 +56,8 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99
     limits = unseen.groupBy("lang").agg(
         (F.percentile_approx("perplexity", quantile, 10000) * margin).alias("threshold"), F.count("*").alias("n")
     )
-    limits = limits.where(F.col("n") >= LEAST_HELD_OUT).drop("n")
+    # Written, the few thresholds have a known size, and no language's rows meet in one task.
+    limits = write_table(limits.where(F.col("n") >= LEAST_HELD_OUT).drop("n"), f"{path}/thresholds")
     return rows.join(limits, "lang", "left").select(
         "doc_id", "lang", "n_bytes", "perplexity", "threshold",
         F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("kept"),

@@ -151,9 +151,12 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, limit: float = 0.02,
     spark = docs.sparkSession
     rows = text_statistics(docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("stratum")))
     rows = rows.withColumn("base_failed", F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words"))
-    rows = write_table(rows, f"{new_run_dir(spark, 'quality_rules')}/statistics")
+    path = new_run_dir(spark, "quality_rules")
+    rows = write_table(rows, f"{path}/statistics")
     known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
     cutoffs = choose_cutoffs(rows.where("NOT base_failed").join(known, "doc_id"), limit, error)
+    # Written, the few cutoffs have a known size, and no language's rows meet in one task.
+    cutoffs = write_table(cutoffs, f"{path}/cutoffs")
     failed = [
         F.when(_steps(*s) > F.col("cutoffs")[r], F.lit(r)) for r, s in RULES.items()
     ]
