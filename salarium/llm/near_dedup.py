@@ -9,16 +9,17 @@ through others.
 How links are found without forming all pairs of a group:
 
 1. Equal sets are grouped first; each is represented by its smallest doc_id.
-2. Representatives that share a band of their signature meet in a bucket.  Per
-   round, a bucket's pivot is compared with the members of other components.
-   The pivot is the member whose buckets are largest, which in a family of
-   edited copies is the text they were made from, so one round links the family.
+2. Representatives that share a band of their signature meet in a bucket.  First
+   each is compared with the bucket's hub only: the member whose buckets are
+   largest, which in a family of edited copies is the text they were made from,
+   so that this links the family.
 3. A comparison reads the signatures batch by batch and stops as soon as the
    posterior probability of reaching the threshold falls under `miss`.  What
    survives is decided on the full sets.
-4. Used pivots leave their buckets, buckets within one component are finished,
-   and the number of pivots per bucket grows eightfold.  The search ends when no bucket
-   is left, so every pair that shares a bucket was compared or already joined.
+4. In each further round some members of a bucket, sixteen times as many as
+   before, are compared with those of other components and then leave it.
+   Buckets within one component are finished.  The search ends when no bucket is
+   left, so every pair that shares a bucket was compared or already joined.
 
 Rows with a null doc_id are returned unlinked and kept.  Rows that repeat a
 doc_id are one document, with the text that sorts first.
@@ -43,7 +44,7 @@ SHINGLE_WORDS = 5
 BANDS = 24
 ROWS = 5
 BATCH = 24
-GROWTH = 8
+GROWTH = 16
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -113,7 +114,7 @@ def _prune(threshold: float, miss: float):
                 part = slice(n - BATCH, n)
                 matches[alive] += (left[alive, part] == right[alive, part]).sum(axis=1)
                 alive = alive[matches[alive] >= least]
-            yield batch.select(["a", "b"]).take(pa.array(alive))
+            yield batch.select(["a", "b", "own", "other"]).take(pa.array(alive))
 
     return run
 
@@ -129,7 +130,7 @@ def _confirm(percent: int):
                     pivot, pivot_set = pivots[i], next(shingle_sets(texts.slice(i, 1)))
                 both = len(np.intersect1d(pivot_set, other, assume_unique=True))
                 linked.append(100 * both >= percent * (len(pivot_set) + len(other) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            yield batch.select(["own", "other"]).filter(pa.array(linked, pa.bool_()))
 
     return run
 
@@ -158,58 +159,66 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-6) -> D
         groups.select("rep", "signature", band.alias("band"))
         .select("rep", F.xxhash64("band", F.expr(f"substring(signature, band * {4 * ROWS} + 1, {4 * ROWS})")).alias("bucket"))
     )
-    crowded = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = write_table(banded.join(crowded, "bucket"), f"{root}/sized")
+    sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = write_table(banded.join(sizes, "bucket"), f"{root}/sized")
     crowd = members.groupBy("rep").agg(F.sum("size").alias("crowd"))
-    members = write_table(members.select("bucket", "rep").join(crowd, "rep"), f"{root}/members_0")
-    wanted = write_table(texts.join(crowd.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi"), f"{root}/texts")
-    wanted = wanted.groupBy("doc_id").agg(F.min("text").alias("text"))
+    texts = texts.join(crowd.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
+    texts = write_table(texts.groupBy("doc_id").agg(F.min("text").alias("text")), f"{root}/texts")
+    members = members.join(crowd, "rep")
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("crowd", -F.col("rep"))).alias("best"))
+    # All buckets rank their members in one random order, so they choose the same ones.
+    place = F.floor(F.pmod(F.xxhash64("rep"), F.lit(1 << 30)) / F.lit(1 << 30) * F.col("size"))
+    members = members.join(hubs.select("bucket", (-F.col("best.col2")).alias("hub")), "bucket").where("rep != hub")
+    members = members.select("bucket", "rep", "hub", place.alias("place"), F.col("rep").alias("component"))
+    members = write_table(members, f"{root}/members")
+
+    pairs = members.select(F.col("hub").alias("a"), F.col("rep").alias("b"), F.col("hub").alias("own"), F.col("rep").alias("other"))
+    members = members.drop("hub")
     signatures = groups.select("rep", "signature")
-
-    links = spark.createDataFrame([], "a long, b long")
-    labels = spark.createDataFrame([], "id long, component long")
+    moves = []
     step = 0
-    while not members.isEmpty():
-        pivots = members.groupBy("bucket", F.pmod(F.xxhash64("rep", F.lit(step)), F.lit(GROWTH**step)).alias("slot")).agg(
-            F.max(F.struct("crowd", -F.col("rep"))).alias("best")
-        ).select("bucket", (-F.col("best.col2")).alias("pivot"))
-        labelled = members.join(labels.withColumnRenamed("id", "rep"), "rep", "left").withColumn(
-            "component", F.coalesce("component", "rep")
-        )
-        pivots = pivots.join(labels.select(F.col("id").alias("pivot"), F.col("component").alias("own")), "pivot", "left")
-        pairs = (
-            labelled.join(pivots, "bucket")
-            .where(F.col("component") != F.coalesce("own", "pivot"))
-            .select(F.col("pivot").alias("a"), F.col("rep").alias("b"))
-            .distinct()
-        )
+    while True:
         survivors = (
-            pairs.join(signatures.toDF("b", "signature_b"), "b")
+            pairs.distinct()
+            .join(signatures.toDF("b", "signature_b"), "b")
             .join(signatures.toDF("a", "signature_a"), "a")
-            .mapInArrow(_prune(percent / 100, miss), "a long, b long")
+            .mapInArrow(_prune(percent / 100, miss), "a long, b long, own long, other long")
         )
         found = (
-            survivors.join(wanted.toDF("b", "text_b"), "b")
-            .join(wanted.toDF("a", "text_a"), "a")
-            .mapInArrow(_confirm(percent), "a long, b long")
+            survivors.join(texts.toDF("b", "text_b"), "b")
+            .join(texts.toDF("a", "text_a"), "a")
+            .mapInArrow(_confirm(percent), "own long, other long")
         )
         found = write_table(found, f"{root}/links_{step}")
         if not found.isEmpty():
-            links = links.unionByName(found)
-            labels = connected_components(links, f"{root}/components_{step}")
-        rest = members.join(pivots.select("bucket", F.col("pivot").alias("rep")), ["bucket", "rep"], "left_anti")
-        open_buckets = (
-            rest.join(labels.withColumnRenamed("id", "rep"), "rep", "left")
-            .groupBy("bucket")
-            .agg(F.min(F.coalesce("component", "rep")).alias("low"), F.max(F.coalesce("component", "rep")).alias("high"))
-            .where("low < high")
-        )
+            moves.append(connected_components(found.toDF("a", "b"), f"{root}/components_{step}"))
+            members = _moved(members, moves[-1])
+        unfinished = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        members = members.join(unfinished.where("low < high").select("bucket"), "bucket", "left_semi")
+        members = write_table(members, f"{root}/members_{step}")
+        if members.isEmpty():
+            break
         step += 1
-        members = write_table(rest.join(open_buckets.select("bucket"), "bucket", "left_semi"), f"{root}/members_{step}")
+        used = GROWTH**step
+        pivots = members.where(F.col("place") < used).select("bucket", F.col("rep").alias("a"), F.col("component").alias("own"))
+        pairs = (
+            members.join(pivots, "bucket")
+            .where((F.col("component") != F.col("own")) & ((F.col("place") >= used) | (F.col("rep") > F.col("a"))))
+            .select("a", F.col("rep").alias("b"), "own", F.col("component").alias("other"))
+        )
+        members = members.where(F.col("place") >= used)
 
+    labels = groups.select("set_key", F.col("rep").alias("component"))
+    for move in moves:
+        labels = _moved(labels, move)
     return (
-        sketches.join(groups.select("set_key", "rep"), "set_key", "left")
-        .join(labels.withColumnRenamed("id", "rep"), "rep", "left")
-        .withColumn("component_id", F.coalesce("component", "rep", "doc_id"))
+        sketches.join(labels, "set_key", "left")
+        .withColumn("component_id", F.coalesce("component", "doc_id"))
         .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
     )
+
+
+def _moved(rows: DataFrame, move: DataFrame) -> DataFrame:
+    """Rows with their component replaced by the one it has become part of."""
+    renamed = move.select(F.col("id").alias("component"), F.col("component").alias("joined"))
+    return rows.join(renamed, "component", "left").withColumn("component", F.coalesce("joined", "component")).drop("joined")
