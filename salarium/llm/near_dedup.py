@@ -41,11 +41,14 @@ from salarium.llm.text import hashed_words, mix, text_chunks, window_hashes
 from salarium.sources.tables import new_run_dir, write_table
 
 SHINGLE_WORDS = 5
-BANDS = 24
-ROWS = 5
+HASHES = 120
 BATCH = 24
+BANDS = 64
+ROWS = 8
 GROWTH = 16
-_SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+_SEEDS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+# Bands overlap: long ones tell apart texts that share only a passage, and many are needed then.
+_BANDS = np.stack([np.random.RandomState(band).permutation(HASHES)[:ROWS] for band in range(BANDS)])
 
 
 def shingle_sets(column: pa.Array, length: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -83,6 +86,19 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        signatures = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(-1, HASHES)
+        buckets = window_hashes(np.arange(BANDS, dtype=np.uint64), 1)[None, :].repeat(len(signatures), axis=0)
+        for row in range(ROWS):
+            buckets = mix(buckets + signatures[:, _BANDS[:, row]])
+        rows = np.repeat(np.arange(batch.num_rows), BANDS)
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c).take(pa.array(rows)) for c in ("rep", "n_shingles")), pa.array(buckets.ravel().view(np.int64))],
+            ["rep", "n_shingles", "bucket"],
+        )
+
+
 def least_matches(threshold: float, miss: float) -> dict[int, int]:
     """After how many compared values how many must match to go on.
 
@@ -90,7 +106,7 @@ def least_matches(threshold: float, miss: float) -> dict[int, int]:
     Beta(m + 1, n - m + 1); its mass above t equals P(Binomial(n + 1, t) <= m).
     """
     needed = {}
-    for n in range(BATCH, BANDS * ROWS + 1, BATCH):
+    for n in range(BATCH, HASHES + 1, BATCH):
         mass, m = 0.0, -1
         while mass < miss:
             m += 1
@@ -151,14 +167,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-6) -> D
         texts.mapInArrow(_sketch, "doc_id long, n_shingles long, set_key binary, signature binary"), f"{root}/sketches"
     )
     groups = sketches.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("rep"), F.max("signature").alias("signature")
+        F.min("doc_id").alias("rep"), F.max("n_shingles").alias("n_shingles"), F.max("signature").alias("signature")
     )
     groups = write_table(groups, f"{root}/groups")
-    band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))
-    banded = (
-        groups.select("rep", "signature", band.alias("band"))
-        .select("rep", F.xxhash64("band", F.expr(f"substring(signature, band * {4 * ROWS} + 1, {4 * ROWS})")).alias("bucket"))
-    )
+    banded = groups.select("rep", "n_shingles", "signature").mapInArrow(_band, "rep long, n_shingles long, bucket long")
+    banded = write_table(banded, f"{root}/banded")
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = write_table(banded.join(sizes, "bucket"), f"{root}/sized")
     crowd = members.groupBy("rep").agg(F.sum("size").alias("crowd"))
@@ -169,7 +182,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-6) -> D
     # All buckets rank their members in one random order, so they choose the same ones.
     place = F.floor(F.pmod(F.xxhash64("rep"), F.lit(1 << 30)) / F.lit(1 << 30) * F.col("size"))
     members = members.join(hubs.select("bucket", (-F.col("best.col2")).alias("hub")), "bucket").where("rep != hub")
-    members = members.select("bucket", "rep", "hub", place.alias("place"), F.col("rep").alias("component"))
+    members = members.select("bucket", "rep", "n_shingles", "hub", place.alias("place"), F.col("rep").alias("component"))
     members = write_table(members, f"{root}/members")
 
     pairs = members.select(F.col("hub").alias("a"), F.col("rep").alias("b"), F.col("hub").alias("own"), F.col("rep").alias("other"))
@@ -200,10 +213,15 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-6) -> D
             break
         step += 1
         used = GROWTH**step
-        pivots = members.where(F.col("place") < used).select("bucket", F.col("rep").alias("a"), F.col("component").alias("own"))
+        pivots = members.where(F.col("place") < used).select(
+            "bucket", F.col("rep").alias("a"), F.col("n_shingles").alias("size_a"), F.col("component").alias("own")
+        )
+        # Sets whose sizes differ by more than the threshold cannot reach it.
+        smaller, larger = F.least("n_shingles", "size_a"), F.greatest("n_shingles", "size_a")
         pairs = (
             members.join(pivots, "bucket")
             .where((F.col("component") != F.col("own")) & ((F.col("place") >= used) | (F.col("rep") > F.col("a"))))
+            .where(100 * smaller >= percent * larger)
             .select("a", F.col("rep").alias("b"), "own", F.col("component").alias("other"))
         )
         members = members.where(F.col("place") >= used)
