@@ -16,10 +16,13 @@ How links are found without forming all pairs of a group:
 3. A comparison reads the signatures batch by batch and stops as soon as the
    posterior probability of reaching the threshold falls under `miss`.  What
    survives is decided on the full sets.
-4. In each further round some members of a bucket, sixteen times as many as
-   before, are compared with those of other components and then leave it.
-   Buckets within one component are finished.  The search ends when no bucket is
-   left, so every pair that shares a bucket was compared or already joined.
+4. Buckets within one component are finished.  Documents of the others are dealt
+   anew, by their rarest shingles: sets of the wanted similarity share one of
+   these, texts with only a common passage in common do not.
+5. In each further round some members of a bucket, sixteen times as many as
+   before, are compared with those of other components and then leave it.  The
+   search ends when no unfinished bucket is left, so every pair that shares a
+   bucket was compared or already joined.
 
 Rows with a null doc_id are returned unlinked and kept.  Rows that repeat a
 doc_id are one document, with the text that sorts first.
@@ -33,7 +36,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salarium.llm.components import connected_components
@@ -45,6 +48,7 @@ BANDS = 24
 ROWS = 5
 BATCH = 24
 GROWTH = 16
+SLOTS = 1 << 18
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -135,6 +139,80 @@ def _confirm(percent: int):
     return run
 
 
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(SLOTS, dtype=np.int64)
+    for batch in batches:
+        for shingles in shingle_sets(batch.column("text")):
+            np.add.at(counts, (shingles % np.uint64(SLOTS)).astype(np.int64), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+
+def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles, with their ranks, of which sets of the wanted similarity have one in common.
+
+    `counts` says how often the shingles of each slot occur.  All sets rank their
+    shingles in the same order, rare slots first.  A partner shares at least `percent`
+    of a set, so the first shared shingle comes before the last so many.  Shingles
+    alone in their slot are left out, as no other set has them.
+    """
+    n = counts[(shingles % np.uint64(SLOTS)).astype(np.int64)]
+    first = np.lexsort((shingles, n))[: len(shingles) + 1 + (-percent * len(shingles)) // 100]
+    shared = np.flatnonzero(n[first] > 1)
+    return shingles[first[shared]], shared
+
+
+def _deal_by_rarest(counts: np.ndarray, percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            sizes, found = zip(*((len(s), rarest(s, counts, percent)) for s in shingle_sets(batch.column("text"))))
+            owner = np.repeat(np.arange(len(found)), [len(ranks) for _, ranks in found])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate([shingles for shingles, _ in found]).view(np.int64)),
+                    batch.column("rep").take(pa.array(owner)),
+                    batch.column("component").take(pa.array(owner)),
+                    pa.array(np.array(sizes, np.int64)[owner]),
+                    pa.array(np.concatenate([ranks for _, ranks in found])),
+                ],
+                ["bucket", "rep", "component", "n", "rank"],
+            )
+
+    return run
+
+
+def _can_reach(percent: int, n: str, rank: str, other_n: str) -> Column:
+    """Whether a set can be similar to one of `other_n` shingles when `rank` of its own are not in that one."""
+    return (F.col(n) - F.col(rank)) * (100 + percent) >= percent * (F.col(n) + F.col(other_n))
+
+
+def _by_rare_shingles(members: DataFrame, texts: DataFrame, percent: int, path: str) -> DataFrame:
+    """The documents of unfinished buckets in new buckets, one per rare shingle.
+
+    Each row has the size of its set, `n`, and the rank of the bucket's shingle in it.
+    Rarity comes from a table of SLOTS counts, whatever the size of the corpus."""
+    waiting = write_table(members.select("rep", "component").distinct(), f"{path}/waiting")
+    waiting = texts.withColumnRenamed("doc_id", "rep").join(waiting, "rep")
+    slots = waiting.select("text").mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(SLOTS, dtype=np.int64)
+    counts[slots.column("slot").to_numpy()] = slots.column("n").to_numpy()
+    dealt = waiting.mapInArrow(_deal_by_rarest(counts, percent), "bucket long, rep long, component long, n long, rank long")
+    dealt = write_table(dealt, f"{path}/dealt")
+    sizes = dealt.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least")
+    )
+    members = dealt.join(sizes.where("low < high").select("bucket", "size", "least"), "bucket")
+    members = members.where(_can_reach(percent, "n", "rank", "least"))
+    return members.select("bucket", "rep", _place().alias("place"), "component", "n", "rank")
+
+
+def _place() -> Column:
+    """A member's place in its bucket.  All buckets rank members in one random order, so they choose the same ones."""
+    return F.floor(F.pmod(F.xxhash64("rep"), F.lit(1 << 30)) / F.lit(1 << 30) * F.col("size"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-6) -> DataFrame:
     """Component of near-duplicates of every document.
 
@@ -166,10 +244,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-6) -> D
     texts = write_table(texts.groupBy("doc_id").agg(F.min("text").alias("text")), f"{root}/texts")
     members = members.join(crowd, "rep")
     hubs = members.groupBy("bucket").agg(F.max(F.struct("crowd", -F.col("rep"))).alias("best"))
-    # All buckets rank their members in one random order, so they choose the same ones.
-    place = F.floor(F.pmod(F.xxhash64("rep"), F.lit(1 << 30)) / F.lit(1 << 30) * F.col("size"))
     members = members.join(hubs.select("bucket", (-F.col("best.col2")).alias("hub")), "bucket").where("rep != hub")
-    members = members.select("bucket", "rep", "hub", place.alias("place"), F.col("rep").alias("component"))
+    members = members.select("bucket", "rep", "hub", _place().alias("place"), F.col("rep").alias("component"))
     members = write_table(members, f"{root}/members")
 
     pairs = members.select(F.col("hub").alias("a"), F.col("rep").alias("b"), F.col("hub").alias("own"), F.col("rep").alias("other"))
@@ -198,12 +274,18 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-6) -> D
         members = write_table(members, f"{root}/members_{step}")
         if members.isEmpty():
             break
+        if step == 0:
+            members = write_table(_by_rare_shingles(members, texts, percent, f"{root}/rare"), f"{root}/rare/members")
         step += 1
         used = GROWTH**step
-        pivots = members.where(F.col("place") < used).select("bucket", F.col("rep").alias("a"), F.col("component").alias("own"))
+        pivots = members.where(F.col("place") < used).select(
+            "bucket", F.col("rep").alias("a"), F.col("component").alias("own"), F.col("n").alias("own_n"), F.col("rank").alias("own_rank")
+        )
         pairs = (
             members.join(pivots, "bucket")
             .where((F.col("component") != F.col("own")) & ((F.col("place") >= used) | (F.col("rep") > F.col("a"))))
+            # No shingle ranked before the first shared one is in the other set.
+            .where(_can_reach(percent, "n", "rank", "own_n") & _can_reach(percent, "own_n", "own_rank", "n"))
             .select("a", F.col("rep").alias("b"), "own", F.col("component").alias("other"))
         )
         members = members.where(F.col("place") >= used)

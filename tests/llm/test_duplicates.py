@@ -6,9 +6,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
-from salarium.llm.near_dedup import least_matches, near_duplicates
+from salarium.llm.near_dedup import SLOTS, least_matches, near_duplicates, rarest
 from salarium.llm.substring_dedup import remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, component_id string, hash string"
@@ -34,6 +35,10 @@ def rows():
     base = _words(rng, 150)
     texts += [" ".join(base), *_family(rng, base, 12, 2), *_family(rng, _words(rng, 90), 6, 4)]
     texts += [texts[0].upper(), texts[1], texts[1], "a b", "A  B", "", None, " \n ", " ".join(_words(rng, 30_000))]
+    link = _words(rng, 120)
+    for _ in range(25):
+        link = next(_family(rng, link, 1, 1)).split()
+        texts.append(" ".join(link))
     shared = " ".join(_words(rng, 45))
     texts += [f"{' '.join(_words(rng, 30))} {shared}\n{' '.join(_words(rng, 5))}" for _ in range(4)]
     texts += [f"{shared} {shared}"]
@@ -78,6 +83,25 @@ def test_similar_signatures_are_not_pruned():
         assert 0 < least < 0.85 * n
 
 
+def test_similar_sets_share_a_rare_shingle_early():
+    rng = np.random.default_rng(3)
+    counts = rng.integers(2, 6, SLOTS)
+    checked = 0
+    for size in (1, 6, 7, 40, 200):
+        for _ in range(40):
+            both = rng.integers(0, 1 << 60, size).astype(np.uint64)
+            extra = rng.integers(0, 1 << 60, int(size * rng.uniform(0, 0.2))).astype(np.uint64)
+            cut = rng.integers(0, len(extra) + 1)
+            a, b = np.unique(np.append(both, extra[:cut])), np.unique(np.append(both, extra[cut:]))
+            if 100 * len(both) < 85 * (size + len(extra)):
+                continue
+            (of_a, ranks_a), (of_b, ranks_b) = rarest(a, counts, 85), rarest(b, counts, 85)
+            _, i, j = np.intersect1d(of_a, of_b, return_indices=True)
+            assert min(len(a) - ranks_a[i].min(), len(b) - ranks_b[j].min()) * 185 >= 85 * (len(a) + len(b))
+            checked += 1
+    assert checked > 100
+
+
 def test_removed_words_equal_brute_force(spark, rows):
     seen, want = set(), {}
     for i, text, *_ in sorted(rows, key=lambda r: r[0]):
