@@ -18,9 +18,11 @@ behaviour for a change feed without replaying it row by row:
    all events up to s; a cohort mean likewise over salary rows only (a blocked
    running sum per cohort).
 
-Assumptions, as the triggers make them: each id has at most one salary row and
-one level row once it has been changed (an id's first change replaces its
-initial rows); an update or delete of an absent row does nothing.
+Repeated ids: all initial salary rows of an id count until its first salary
+change replaces them by one row, and its initial levels until its first level
+change.  Where a trigger looks up an id's row or level it takes the smallest; a
+salary change rewrites the group of every row it replaces, once per title, year and
+location.  An update or delete of an absent row does nothing.
 """
 
 from __future__ import annotations
@@ -52,20 +54,15 @@ def _events(salary_changes: DataFrame, level_changes: DataFrame) -> DataFrame:
     return both.groupBy("seq").agg(*[F.first(c).alias(c) for c in ["op", "id", "feed", "simg", "limg"]])
 
 
-def _one_row_per_changed_id(
-    salaries: DataFrame, levels: DataFrame, events: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Initial tables with each changed id cut to its smallest salary row and level."""
+def _initial_rows(salaries: DataFrame, levels: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Initial rows of changed ids, summed per (id, cohort) and counted per (id, level)."""
     ids = events.select("id").distinct()
-    sal_one = (
-        salaries.join(ids, "id", "left_semi")
-        .groupBy("id")
-        .agg(F.min(F.struct(*SAL_COLS)).alias("r"))
-        .select("id", *[F.col(f"r.{c}").alias(c) for c in SAL_COLS])
+    sal = salaries.join(ids, "id", "left_semi").groupBy("id", *COHORT_KEY).agg(
+        F.sum(F.coalesce("salary_in_usd", F.lit(0)).cast("decimal(38,0)")).alias("sum_salary"),
+        F.count("salary_in_usd").alias("n_salaries"),
+        F.count(F.lit(1)).alias("n_rows"),
     )
-    sal = salaries.join(ids, "id", "left_anti").select("id", *SAL_COLS).unionByName(sal_one)
-    lvl_one = levels.join(ids, "id", "left_semi").groupBy("id").agg(F.min("level").alias("level"))
-    lvl = levels.join(ids, "id", "left_anti").select("id", "level").unionByName(lvl_one)
+    lvl = levels.join(ids, "id", "left_semi").groupBy("id", "level").agg(F.count(F.lit(1)).alias("n_levels"))
     return sal, lvl
 
 
@@ -111,6 +108,9 @@ def _timelines(events: DataFrame, salaries: DataFrame, levels: DataFrame, block_
             "l_set": F.when(lvl_ev & F.col("eff") & F.col("op").isin("I", "U"), F.struct(F.col("limg").alias("v"))),
         },
     )
+    # Whether the id still has its initial rows, which may be several.
+    ev = ev.withColumn("s_first", F.col("s_before") & F.col("s_last_id").isNull() & F.col("s_set").isNull())
+    ev = ev.withColumn("l_first", F.col("l_before") & F.col("l_last_id").isNull() & F.col("l_set").isNull())
     l_set = F.col("l_set")
     ev = ev.withColumn("s_img_before", F.when(F.col("s_before"), F.coalesce(F.col("s_set"), F.col("base_simg"))))
     ev = ev.withColumn(
@@ -139,7 +139,7 @@ def _key(img: Column, level: Column) -> Column:
     )
 
 
-def _actions(ev: DataFrame) -> DataFrame:
+def _actions(ev: DataFrame, initial_salaries: DataFrame) -> DataFrame:
     """Summary writes and deletes per event: seq, order, action, kind, key."""
     sal_ev, lvl_ev = F.col("feed") == "s", F.col("feed") == "l"
     op, eff = F.col("op"), F.col("eff")
@@ -152,16 +152,17 @@ def _actions(ev: DataFrame) -> DataFrame:
         return F.when(cond, F.struct(F.lit(order).alias("ord"), F.lit(action).alias("action"), F.lit(kind).alias("kind"), key.alias("key")))
 
     level_changes = lvl_ev & eff & (op == "U") & F.col("s_before") & (F.col("l_before_v") != F.col("limg"))
+    one_row = ~F.col("s_first")
     items = F.array(
         # salary insert: the new row's group
         act(sal_ev & (op == "I"), 1, "write", "group", _key(new_s, lvl_now)),
         # salary update: old group deleted and rewritten, then the new group
-        act(sal_ev & eff & (op == "U"), 0, "delete", "group", _key(old_s, lvl_now)),
-        act(sal_ev & eff & (op == "U"), 1, "write", "group", _key(old_s, lvl_now)),
+        act(sal_ev & eff & one_row & (op == "U"), 0, "delete", "group", _key(old_s, lvl_now)),
+        act(sal_ev & eff & one_row & (op == "U"), 1, "write", "group", _key(old_s, lvl_now)),
         act(sal_ev & eff & (op == "U"), 2, "write", "group", _key(new_s, lvl_now)),
         # salary delete: old group deleted and rewritten from what remains
-        act(sal_ev & eff & (op == "D"), 0, "delete", "group", _key(old_s, lvl_now)),
-        act(sal_ev & eff & (op == "D"), 1, "write", "group", _key(old_s, lvl_now)),
+        act(sal_ev & eff & one_row & (op == "D"), 0, "delete", "group", _key(old_s, lvl_now)),
+        act(sal_ev & eff & one_row & (op == "D"), 1, "write", "group", _key(old_s, lvl_now)),
         # level insert with a salary: cohort mean stored under the new level
         act(lvl_ev & (op == "I") & F.col("s_before"), 1, "write", "cohort", _key(cohort_now, F.col("limg"))),
         # level update that changes the level: cohort mean under both levels
@@ -172,49 +173,65 @@ def _actions(ev: DataFrame) -> DataFrame:
         act(lvl_ev & eff & (op == "D"), 0, "delete", "group", _key(cohort_now, F.col("l_before_v"))),
         act(lvl_ev & eff & (op == "D"), 1, "write", "none", _key(null_img, F.col("l_before_v"))),
     )
-    return ev.select("seq", F.explode(F.filter(items, lambda x: x.isNotNull())).alias("a")).select(
+    actions = ev.select("seq", F.explode(F.filter(items, lambda x: x.isNotNull())).alias("a")).select(
         "seq", "a.ord", "a.action", "a.kind", *[F.col(f"a.key.{k}").alias(k) for k in GROUP_KEY]
     )
-
-
-def _pair_deltas(ev: DataFrame) -> DataFrame:
-    """Contribution changes per event: minus the old pair, plus the new pair."""
-    def side(img, level, sign):
-        return F.struct(
-            img.getField("job_title").alias("job_title"),
-            img.getField("work_year").alias("work_year"),
-            img.getField("company_location").alias("company_location"),
-            level.alias("level"),
-            (F.lit(sign) * F.coalesce(img.getField("salary_in_usd"), F.lit(0))).alias("sum_salary"),
-            (F.lit(sign) * img.getField("salary_in_usd").isNotNull().cast("long")).alias("n_salaries"),
-            F.lit(sign).cast("long").alias("n_pairs"),
-        )
-
-    old = F.when(F.col("s_before") & F.col("l_before"), side(F.col("s_img_before"), F.col("l_before_v"), -1))
-    new = F.when(F.col("s_after") & F.col("l_after"), side(F.col("s_img_after"), F.col("l_after_v"), 1))
-    return (
-        ev.select("seq", F.explode(F.filter(F.array(old, new), lambda x: x.isNotNull())).alias("d"))
-        .select("seq", "d.*")
-        .where(no_null(GROUP_KEY))
+    # The first update or delete of an id rewrites the groups of all its initial rows.
+    replaced = ev.where(sal_ev & eff & F.col("s_first") & op.isin("U", "D")).select("seq", "id", lvl_now.alias("level"))
+    rewritten = replaced.join(initial_salaries, "id").select(
+        "seq", F.lit(1).alias("ord"), F.lit("write").alias("action"), F.lit("group").alias("kind"), *GROUP_KEY
+    )
+    return actions.unionByName(rewritten)
+
+
+def _salary_rows(ev: DataFrame, initial_salaries: DataFrame, image: str, first: Column, sign: int, *others: Column) -> DataFrame:
+    """The id's salary rows at each event, summed per cohort: the initial ones or the image."""
+    rows = ev.select("seq", "id", F.col(image).alias("img"), first.alias("first"), *others)
+    known = initial_salaries.withColumnsRenamed({c: f"i_{c}" for c in initial_salaries.columns})
+    rows = rows.join(known, F.col("first") & (F.col("id") == F.col("i_id")), "left")
+    pay = F.col("img.salary_in_usd")
+    own = {
+        **{c: F.col(f"img.{c}") for c in COHORT_KEY},
+        "sum_salary": F.coalesce(pay, F.lit(0)).cast("decimal(38,0)"),
+        "n_salaries": pay.isNotNull().cast("long"),
+        "n_rows": F.lit(1).cast("long"),
+    }
+    either = {c: F.when(F.col("first"), F.col(f"i_{c}")).otherwise(value) for c, value in own.items()}
+    either |= {c: either[c] * F.lit(sign) for c in ("sum_salary", "n_salaries", "n_rows")}
+    kept = [c for c in rows.columns if c not in known.columns and c not in ("img", "first")]
+    return rows.select(*kept, *[value.alias(c) for c, value in either.items()])
+
+
+def _pair_deltas(ev: DataFrame, initial_salaries: DataFrame, initial_levels: DataFrame) -> DataFrame:
+    """Contribution changes per event: minus the old pairs, plus the new ones."""
+    changed_s, changed_l = F.col("eff") & (F.col("feed") == "s"), F.col("eff") & (F.col("feed") == "l")
+    s_first, l_first = F.col("s_first"), F.col("l_first")
+    old = _salary_rows(
+        ev.where(F.col("eff") & F.col("s_before") & F.col("l_before")), initial_salaries, "s_img_before", s_first, -1,
+        F.col("l_before_v").alias("own_level"), l_first.alias("all_levels"),
+    )
+    new = _salary_rows(
+        ev.where(F.col("eff") & F.col("s_after") & F.col("l_after")), initial_salaries, "s_img_after", s_first & ~changed_s, 1,
+        F.col("l_after_v").alias("own_level"), (l_first & ~changed_l).alias("all_levels"),
     )
+    levels = initial_levels.toDF("l_id", "l_level", "n_levels")
+    rows = old.unionByName(new).join(levels, F.col("all_levels") & (F.col("id") == F.col("l_id")), "left")
+    times = F.coalesce("n_levels", F.lit(1))
+    return rows.select(
+        "seq", *COHORT_KEY, F.when(F.col("all_levels"), F.col("l_level")).otherwise(F.col("own_level")).alias("level"),
+        (F.col("sum_salary") * times).cast("decimal(38,0)").alias("sum_salary"),
+        (F.col("n_salaries") * times).alias("n_salaries"), (F.col("n_rows") * times).alias("n_pairs"),
+    ).where(no_null(GROUP_KEY))
 
 
-def _cohort_deltas(ev: DataFrame) -> DataFrame:
+def _cohort_deltas(ev: DataFrame, initial_salaries: DataFrame) -> DataFrame:
     """Salary-row changes per event for cohort means."""
-    def side(img, sign):
-        return F.struct(
-            *[img.getField(c).alias(c) for c in COHORT_KEY],
-            (F.lit(sign) * F.coalesce(img.getField("salary_in_usd"), F.lit(0))).alias("sum_salary"),
-            (F.lit(sign) * img.getField("salary_in_usd").isNotNull().cast("long")).alias("n_salaries"),
-        )
-
-    changed = (F.col("feed") == "s") & F.col("eff")
-    old = F.when(changed & F.col("s_before"), side(F.col("s_img_before"), -1))
-    new = F.when(changed & F.col("s_after"), side(F.col("s_img_after"), 1))
-    return (
-        ev.select("seq", F.explode(F.filter(F.array(old, new), lambda x: x.isNotNull())).alias("d"))
-        .select("seq", "d.*")
-        .where(no_null(COHORT_KEY))
+    changed = ev.where((F.col("feed") == "s") & F.col("eff"))
+    old = _salary_rows(changed.where("s_before"), initial_salaries, "s_img_before", F.col("s_first"), -1)
+    new = _salary_rows(changed.where("s_after"), initial_salaries, "s_img_after", F.lit(False), 1)
+    # One row per cohort and event keeps the order of the running sums defined.
+    return old.unionByName(new).where(no_null(COHORT_KEY)).groupBy("seq", *COHORT_KEY).agg(
+        F.sum("sum_salary").cast("decimal(38,0)").alias("sum_salary"), F.sum("n_salaries").alias("n_salaries")
     )
 
 
@@ -234,13 +251,13 @@ def trigger_replay(
     timelines between the steps.
     """
     events = _events(salary_changes, level_changes)
-    salaries, levels = _one_row_per_changed_id(salaries, levels, events)
+    initial_salaries, initial_levels = _initial_rows(salaries, levels, events)
     ev = _timelines(events, salaries, levels, block_size)
     if work_dir:
         # The timelines feed three consumers; written once, they are neither
         # recomputed nor lost with an executor.
         ev = write_table(ev, f"{work_dir}/timelines")
-    actions = _actions(ev)
+    actions = _actions(ev, initial_salaries)
     base = level_summary_state(salaries, levels)
 
     keyed = actions.where(no_null(GROUP_KEY))
@@ -252,7 +269,7 @@ def trigger_replay(
     # Group means at the write's seq: initial state plus deltas up to it (one
     # target seq per key, so the join never fans out).
     g_need = writes.where(F.col("kind") == "group").select(*GROUP_KEY, F.col("seq").alias("at"))
-    deltas = _pair_deltas(ev)
+    deltas = _pair_deltas(ev, initial_salaries, initial_levels)
     g_delta = (
         deltas.join(g_need, GROUP_KEY, "inner")
         .where(F.col("seq") <= F.col("at"))
@@ -278,14 +295,14 @@ def trigger_replay(
     cohort_base = (
         salaries.where(no_null(COHORT_KEY))
         .groupBy(*COHORT_KEY)
-        .agg(F.sum("salary_in_usd").alias("b_sum"), F.count("salary_in_usd").alias("b_n"))
+        .agg(F.sum(F.col("salary_in_usd").cast("decimal(38,0)")).alias("b_sum"), F.count("salary_in_usd").alias("b_n"))
     )
-    c_deltas = _cohort_deltas(ev).select(
+    c_deltas = _cohort_deltas(ev, initial_salaries).select(
         *COHORT_KEY, "seq", F.lit(0).alias("ord"), "sum_salary", "n_salaries",
         F.lit(None).cast("string").alias("level"), F.lit(None).cast("boolean").alias("loose"),
     )
     c_marks = needs.where(no_null(COHORT_KEY)).select(
-        *COHORT_KEY, "seq", F.lit(1).alias("ord"), F.lit(0).cast("long").alias("sum_salary"),
+        *COHORT_KEY, "seq", F.lit(1).alias("ord"), F.lit(0).cast("decimal(38,0)").alias("sum_salary"),
         F.lit(0).cast("long").alias("n_salaries"), "level", "loose",
     )
     c_vals = (

@@ -15,14 +15,24 @@ def _mean(vals):
 
 def brute_replay(sal_rows, lvl_rows, sal_events, lvl_events):
     """Apply events one at a time in seq order and run each trigger's rule."""
-    sal = {r[0]: list(r[1:]) for r in sal_rows}  # id -> [year, job, loc, salary]
-    lvl = dict(lvl_rows)
+    sal, lvl = {}, {}  # id -> rows [year, job, loc, salary], id -> levels
+    for i, *row in sal_rows:
+        sal.setdefault(i, []).append(row)
+    for i, level in lvl_rows:
+        lvl.setdefault(i, []).append(level)
     events = [("s",) + e for e in sal_events] + [("l",) + e for e in lvl_events]
     events = [e for e in events if e[2] in ("I", "U", "D") and e[3] is not None]
     events = sorted({e[1]: e for e in events}.values(), key=lambda e: e[1])
 
     def pairs():
-        return [(s, lvl[i]) for i, s in sal.items() if i in lvl]
+        return [(s, lv) for i, rows in sal.items() for s in rows for lv in lvl.get(i, [])]
+
+    def first_row(i):
+        order = lambda s: [(v is not None, v) for v in (s[1], s[0], s[2], s[3])]
+        return min(sal[i], key=order) if i in sal else None
+
+    def first_level(i):
+        return min((lv for lv in lvl.get(i, []) if lv is not None), default=None)
 
     def group_mean(k):
         if None in k:
@@ -32,7 +42,7 @@ def brute_replay(sal_rows, lvl_rows, sal_events, lvl_events):
     def cohort_mean(c):
         if None in c:
             return None
-        return _mean([s[3] for s in sal.values() if (s[1], s[0], s[2]) == c])
+        return _mean([s[3] for rows in sal.values() for s in rows if (s[1], s[0], s[2]) == c])
 
     summary = {}
     for s, lv in pairs():
@@ -56,41 +66,40 @@ def brute_replay(sal_rows, lvl_rows, sal_events, lvl_events):
     for feed, _seq, op, i, *img in events:
         if feed == "s":
             year, job, loc, pay = img
-            now = lvl.get(i) if i in lvl else None
-            old = sal.get(i)
+            now = first_level(i)
+            old = {(s[1], s[0], s[2], now) for s in sal.get(i, [])}
             if op == "I":
-                sal[i] = [year, job, loc, pay]
+                sal[i] = [[year, job, loc, pay]]
                 k = (job, year, loc, now)
                 write(k, group_mean(k))
-            elif op == "U" and old is not None:
-                sal[i] = [year, job, loc, pay]
-                ok = (old[1], old[0], old[2], now)
-                delete(ok)
-                write(ok, group_mean(ok))
+            elif op == "U" and old:
+                sal[i] = [[year, job, loc, pay]]
+                for ok in old:
+                    write(ok, group_mean(ok))
                 nk = (job, year, loc, now)
                 write(nk, group_mean(nk))
-            elif op == "D" and old is not None:
+            elif op == "D" and old:
                 del sal[i]
-                ok = (old[1], old[0], old[2], now)
-                delete(ok)
-                write(ok, group_mean(ok))
+                for ok in old:
+                    write(ok, group_mean(ok))
         else:
             (new,) = img
-            s = sal.get(i)
+            s = first_row(i)
             c = (s[1], s[0], s[2]) if s else (None, None, None)
             if op == "I":
-                lvl[i] = new
+                lvl[i] = [new]
                 if s:
                     write(c + (new,), cohort_mean(c))
             elif op == "U" and i in lvl:
-                oldl = lvl[i]
-                lvl[i] = new
+                oldl = first_level(i)
+                lvl[i] = [new]
                 if s and oldl is not None and new is not None and oldl != new:
                     delete(c + (oldl,))
                     write(c + (oldl,), cohort_mean(c))
                     write(c + (new,), cohort_mean(c))
             elif op == "D" and i in lvl:
-                oldl = lvl.pop(i)
+                oldl = first_level(i)
+                del lvl[i]
                 delete(c + (oldl,))
                 write((None, None, None, oldl), None)
     return [k + (v,) for k, v in summary.items()] + [k + (v,) for k, v in loose]
@@ -153,7 +162,7 @@ def test_trigger_replay_equals_sequential(spark, scratch_dir):
     assert any(r[3] is None for r in got)
 
 
-def test_trigger_replay_random_sequences(spark):
+def test_trigger_replay_random_sequences(spark, scratch_dir):
     import random
 
     rng = random.Random(7)
@@ -174,7 +183,8 @@ def test_trigger_replay_random_sequences(spark):
         # Small blocks make each id's and cohort's events span several scan blocks.
         got = [tuple(r) for r in trigger_replay(
             FX.salaries_df(spark), FX.levels_df(spark),
-            FX.salary_changes_df(spark, sal_ev), FX.level_changes_df(spark, lvl_ev), block_size=4).collect()]
+            FX.salary_changes_df(spark, sal_ev), FX.level_changes_df(spark, lvl_ev), block_size=4,
+            work_dir=f"{scratch_dir}/replay-random-{_round}").collect()]
         brute_sal = [(r[0], r[1], r[2], r[3], r[4]) for r in FX.SALARY_ROWS]
         want = brute_replay(brute_sal, FX.LEVEL_ROWS, sal_ev, lvl_ev)
         got, want = sorted(got, key=_key), sorted(want, key=_key)
@@ -183,3 +193,27 @@ def test_trigger_replay_random_sequences(spark):
             assert g[:4] == w[:4], (g, w)
             assert (g[4] is None) == (w[4] is None), (g, w)
             assert g[4] is None or math.isclose(g[4], w[4], rel_tol=1e-12), (g, w)
+
+
+def test_trigger_replay_keeps_repeated_rows(spark, scratch_dir):
+    """Made-up ids with several salary rows and levels; updates that change nothing leave all means alone."""
+    sal = [(1, 2023, DA, "IN", 100), (1, 2023, DA, "IN", 500), (1, 2024, DA, "US", 700), (2, 2023, DA, "IN", 300),
+           (3, 2023, DA, "IN", 900), (3, 2023, DA, "IN", 900), (3, 2024, None, "IN", 50)]
+    lvl = [(1, "EN"), (2, "EN"), (3, "SE"), (3, "SE"), (3, "EN")]
+    salaries = spark.createDataFrame(
+        sal, "id long, work_year long, job_title string, company_location string, salary_in_usd long"
+    )
+    levels = spark.createDataFrame(lvl, "id long, level string")
+    cases = [
+        ([], [(5, "U", 1, "EN")]),
+        ([(5, "U", 1, 2023, DA, "IN", 40)], [(6, "U", 1, "SE"), (7, "U", 3, "MI")]),
+        ([(8, "D", 3, None, None, None, None), (9, "I", 3, 2024, DA, "US", 10)], [(5, "U", 3, "SE"), (10, "D", 1, None)]),
+        ([(5, "U", 3, 2024, DA, "US", 20), (6, "U", 3, 2023, DA, "IN", 30)], []),
+    ]
+    for number, (sal_ev, lvl_ev) in enumerate(cases):
+        got = trigger_replay(
+            salaries, levels, FX.salary_changes_df(spark, sal_ev), FX.level_changes_df(spark, lvl_ev), block_size=4,
+            work_dir=f"{scratch_dir}/replay-repeated-{number}",
+        )
+        got, want = sorted(map(tuple, got.collect()), key=_key), sorted(brute_replay(sal, lvl, sal_ev, lvl_ev), key=_key)
+        assert got == want
