@@ -27,6 +27,9 @@ from salarium.sources.tables import write_table
 
 ORDER = 4
 SHARD_BYTES = 16 << 20
+# Takes the bytes of some texts and their offsets; returns what the texts consist of, as
+# integers of at most 61 bits, and where each text's part of these begins.
+Splitter = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def packed_ngrams(data: np.ndarray, offsets: np.ndarray, order: int, fold_case: bool) -> np.ndarray:
@@ -43,6 +46,11 @@ def packed_ngrams(data: np.ndarray, offsets: np.ndarray, order: int, fold_case:
     return grams
 
 
+def byte_ngrams(fold_case: bool, order: int = ORDER) -> Splitter:
+    """The n-gram that ends at each byte, as a way to split texts."""
+    return lambda data, offsets: (packed_ngrams(data, offsets, order, fold_case), offsets)
+
+
 def mark_groups(docs: DataFrame, groups: DataFrame, path: str) -> DataFrame:
     """Add `group`, the number (1 or 2) of the group that lists the doc_id, else 0.
 
@@ -64,14 +72,19 @@ def count_ngrams(docs: DataFrame, fold_case: bool, order: int = ORDER) -> DataFr
     """Every n-gram of the documents with its counts n_1 and n_2 in the groups 1 and 2.
 
     `docs` has text and group; n-grams found in neither group have two zeros."""
+    return count_parts(docs, byte_ngrams(fold_case, order))
+
+
+def count_parts(docs: DataFrame, split: Splitter) -> DataFrame:
+    """Everything the documents consist of, as `gram`, with its counts n_1 and n_2 in the groups 1 and 2."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             group = batch.column("group").to_numpy()
             found = []
             for first, end, data, offsets in text_chunks(batch.column("text")):
-                grams = packed_ngrams(data, offsets, order, fold_case)
-                keys, counts = np.unique(grams * 4 + np.repeat(group[first:end], np.diff(offsets)), return_counts=True)
+                grams, starts = split(data, offsets)
+                keys, counts = np.unique(grams * 4 + np.repeat(group[first:end], np.diff(starts)), return_counts=True)
                 found.append((keys, counts))
             if found:
                 keys, at = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
@@ -84,7 +97,7 @@ def count_ngrams(docs: DataFrame, fold_case: bool, order: int = ORDER) -> DataFr
     )
 
 
-def _discounts(counts: DataFrame) -> list[float]:
+def discounts(counts: DataFrame) -> list[float]:
     """What is taken from counts of one, two and more, by how many n-grams have them."""
     n1, n2, n3, n4 = counts.agg(*[F.count_if(F.col("n") == i) for i in (1, 2, 3, 4)]).first()
     if not (n1 and n2 and n3):
@@ -97,7 +110,7 @@ def interpolate(wanted: DataFrame, counts: DataFrame, lower: DataFrame, order: i
     """Probability of each wanted n-gram's last byte after the others.
 
     `counts` has gram and n of this order, `lower` gram and p of the order below."""
-    d1, d2, d3 = _discounts(counts)
+    d1, d2, d3 = discounts(counts)
     n = F.col("n")
     contexts = counts.groupBy(F.shiftright("gram", 8).alias("context")).agg(
         F.sum("n").alias("total"),
@@ -131,29 +144,29 @@ def score_texts(
     docs: DataFrame,
     values: DataFrame,
     summary: Callable[[np.ndarray, np.ndarray], np.ndarray],
-    fold_case: bool,
-    order: int = ORDER,
+    split: Splitter,
 ) -> DataFrame:
-    """Summarise the values of each document's n-grams.
+    """Summarise the values of what each document consists of.
 
-    `values` has gram and value for every n-gram of `docs`.  `summary` takes the values
-    at all bytes of some texts and the texts' offsets, and returns a number per text.
+    `values` has gram and value; what it lacks has value 0.  `summary` takes the values
+    of some texts' parts and where each text's begin, and returns a number per text.
     Returns doc_id, n_bytes and score per row."""
 
     def requests(table: pa.Table) -> pa.Table:
-        found = [np.unique(packed_ngrams(d, o, order, fold_case)) for _, _, d, o in text_chunks(table.column("text"))]
+        found = [np.unique(split(d, o)[0]) for _, _, d, o in text_chunks(table.column("text"))]
         grams = np.unique(np.concatenate(found)) if found else np.empty(0, np.int64)
         return pa.table({"shard": np.full(len(grams), table.column("shard")[0].as_py(), np.int64), "gram": grams})
 
     def scores(texts: pa.Table, answers: pa.Table) -> pa.Table:
         grams, known = answers.column("gram").to_numpy(), answers.column("value").to_numpy()
         by = np.argsort(grams)
-        grams, known = grams[by], known[by]
+        # The last entry, which no text has, stands for all that is missing.
+        grams, known = np.append(grams[by], np.iinfo(np.int64).max), np.append(known[by], 0)
         sizes, found = [np.empty(0, np.int64)], [np.empty(0)]
         for _, _, data, offsets in text_chunks(texts.column("text")):
-            own = packed_ngrams(data, offsets, order, fold_case)
-            at = known[np.searchsorted(grams, own)] if len(own) else np.empty(0)
-            found.append(summary(at, offsets))
+            own, starts = split(data, offsets)
+            at = np.searchsorted(grams, own)
+            found.append(summary(np.where(grams[at] == own, known[at], 0), starts))
             sizes.append(np.diff(offsets))
         return pa.table({"doc_id": texts.column("doc_id"), "n_bytes": np.concatenate(sizes), "score": np.concatenate(found)})
 

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salarium.llm.ngram_model import ORDER, count_ngrams, interpolate, mark_groups, score_texts, shared_backoff
+from salarium.llm.ngram_model import ORDER, byte_ngrams, count_ngrams, interpolate, mark_groups, score_texts, shared_backoff
 from salarium.sources.tables import new_run_dir, write_table
 
 LEAST_HELD_OUT = 20
@@ -46,7 +46,7 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99
     counts = grams.where("n_1 > 0").select("gram", F.col("n_1").alias("n"))
     model = interpolate(grams.select("gram"), counts, shared_backoff(grams, path), ORDER)
     values = write_table(model.select("gram", (-F.log("p")).alias("value")), f"{path}/model")
-    scores = write_table(score_texts(docs, values, _mean, fold_case=False), f"{path}/scores")
+    scores = write_table(score_texts(docs, values, _mean, byte_ngrams(fold_case=False)), f"{path}/scores")
     rows = scores.withColumn("perplexity", F.exp("score")).join(
         docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang")).groupBy("doc_id").agg(F.min("lang").alias("lang")),
         "doc_id",

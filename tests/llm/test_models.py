@@ -119,6 +119,29 @@ def test_toxicity_on_unseen_documents(docs):
     assert np.mean(unseen.predicted == truth) > 0.9
 
 
+def test_toxic_words_of_ordinary_syllables(spark):
+    """The toxic words, made up for the test, have no piece that clean texts lack."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice(("ba", "de", "ki", "lo", "mu", "ta")) for _ in range(rng.randrange(2, 6)))
+    text = lambda: " ".join(word() for _ in range(150))
+    rows = [
+        (i, f"{text()} {'lodekimubata takilobademu' if i % 4 == 0 else word()} {text()}", int(i % 4 == 0)) for i in range(300)
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = toxicity.score_toxicity(docs, docs.select("doc_id", "toxic")).where("held_out").toPandas()
+    assert np.mean(got.predicted == (got.doc_id % 4 == 0)) > 0.95
+
+
+def test_distinct_words():
+    texts = ["Der «Hut», der HUT\u2026", "", "\u4f60\u597d\u5417", "\u597d"]
+    data = [t.encode() for t in texts]
+    words, starts = toxicity.distinct_words(
+        np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)])
+    )
+    # Two words; none; the run of characters and its two pairs; one character.
+    assert list(np.diff(starts)) == [2, 0, 3, 1] and len(set(words)) == 6
+
+
 def test_cut_with_fewest_errors():
     assert toxicity.best_cut([(0, 0, 5), (2, 1, 3), (10, 4, 0)]) == 6
     assert toxicity.best_cut([(0, 0, 5)]) == 0.0
