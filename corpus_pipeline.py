@@ -24,8 +24,8 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group, and one row of each doc_id.
 
-    Rows without a doc_id stay."""
-    copies = near_dedup.near_duplicates(docs).where("NOT kept").select("doc_id")
+    Texts with four fifths of their passages in common are near duplicates.  Rows without a doc_id stay."""
+    copies = near_dedup.near_duplicates(docs, percent=80).where("NOT kept").select("doc_id")
     kept = docs.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
     return kept.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
 

@@ -32,7 +32,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from math import comb
+from math import ceil, comb, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +49,13 @@ ROWS = 5
 BATCH = 24
 GROWTH = 16
 SLOTS = 1 << 18
-_SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+UNSEEN = 8e-7
+
+
+def band_count(percent: int) -> int:
+    """Bands of which a pair of this similarity shares none only with probability UNSEEN; at least BANDS."""
+    same = (percent / 100) ** ROWS
+    return BANDS if same == 1 else max(BANDS, ceil(log(UNSEEN) / log1p(-same)))
 
 
 def shingle_sets(column: pa.Array, length: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -66,35 +72,40 @@ def shingle_sets(column: pa.Array, length: int = SHINGLE_WORDS) -> Iterator[np.n
                 yield np.empty(0, np.uint64)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def signature(shingles: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """The least value of every hash function over a set, 32 bits each."""
-    out = np.empty(len(_SEEDS), dtype=np.uint32)
-    for i, seed in enumerate(_SEEDS):
+    out = np.empty(len(seeds), dtype=np.uint32)
+    for i, seed in enumerate(seeds):
         out[i] = ((shingles * seed) >> np.uint64(32)).min()
     return out
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, keys, signatures = [], [], []
-        for shingles in shingle_sets(batch.column("text")):
-            sizes.append(len(shingles))
-            keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
-            signatures.append(signature(shingles).tobytes() if len(shingles) else None)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary())],
-            ["doc_id", "n_shingles", "set_key", "signature"],
-        )
+def _sketch(bands: int):
+    seeds = mix(np.arange(1, bands * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, keys, signatures = [], [], []
+            for shingles in shingle_sets(batch.column("text")):
+                sizes.append(len(shingles))
+                keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
+                signatures.append(signature(shingles, seeds).tobytes() if len(shingles) else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary())],
+                ["doc_id", "n_shingles", "set_key", "signature"],
+            )
+
+    return run
 
 
-def least_matches(threshold: float, miss: float) -> dict[int, int]:
+def least_matches(threshold: float, miss: float, bands: int = BANDS) -> dict[int, int]:
     """After how many compared values how many must match to go on.
 
     With a uniform prior the similarity's posterior after m matches of n is
     Beta(m + 1, n - m + 1); its mass above t equals P(Binomial(n + 1, t) <= m).
     """
     needed = {}
-    for n in range(BATCH, BANDS * ROWS + 1, BATCH):
+    for n in range(BATCH, bands * ROWS + 1, BATCH):
         mass, m = 0.0, -1
         while mass < miss:
             m += 1
@@ -103,13 +114,13 @@ def least_matches(threshold: float, miss: float) -> dict[int, int]:
     return needed
 
 
-def _prune(threshold: float, miss: float):
-    needed = least_matches(threshold, miss)
+def _prune(threshold: float, miss: float, bands: int):
+    needed = least_matches(threshold, miss, bands)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, len(_SEEDS))
+                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, bands * ROWS)
                 for c in ("signature_a", "signature_b")
             )
             alive = np.arange(batch.num_rows)
@@ -224,15 +235,15 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-6) -> D
     """
     spark = docs.sparkSession
     root = new_run_dir(spark, "near_duplicates")
-    texts = docs.select("doc_id", "text")
+    texts, bands = docs.select("doc_id", "text"), band_count(percent)
     sketches = write_table(
-        texts.mapInArrow(_sketch, "doc_id long, n_shingles long, set_key binary, signature binary"), f"{root}/sketches"
+        texts.mapInArrow(_sketch(bands), "doc_id long, n_shingles long, set_key binary, signature binary"), f"{root}/sketches"
     )
     groups = sketches.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("rep"), F.max("signature").alias("signature")
     )
     groups = write_table(groups, f"{root}/groups")
-    band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))
+    band = F.explode(F.sequence(F.lit(0), F.lit(bands - 1)))
     banded = (
         groups.select("rep", "signature", band.alias("band"))
         .select("rep", F.xxhash64("band", F.expr(f"substring(signature, band * {4 * ROWS} + 1, {4 * ROWS})")).alias("bucket"))
@@ -258,7 +269,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, miss: float = 1e-6) -> D
             pairs.distinct()
             .join(signatures.toDF("b", "signature_b"), "b")
             .join(signatures.toDF("a", "signature_a"), "a")
-            .mapInArrow(_prune(percent / 100, miss), "a long, b long, own long, other long")
+            .mapInArrow(_prune(percent / 100, miss, bands), "a long, b long, own long, other long")
         )
         found = (
             survivors.join(texts.toDF("b", "text_b"), "b")

@@ -9,7 +9,8 @@ import random
 import numpy as np
 import pytest
 
-from salarium.llm.near_dedup import SLOTS, least_matches, near_duplicates, rarest
+import corpus_pipeline
+from salarium.llm.near_dedup import ROWS, SLOTS, band_count, least_matches, near_duplicates, rarest
 from salarium.llm.substring_dedup import remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, component_id string, hash string"
@@ -78,6 +79,24 @@ def test_duplicates_of_odd_rows(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_corpus_keeps_one_of_texts_alike_by_four_fifths(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(0, 40, 2):
+        words = _words(rng, 104)
+        # 90 of 110 shingles are in both: 0.82.
+        rows += [(i, " ".join(words)), (i + 1, " ".join(words[:-10] + _words(rng, 10)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(0, 40, 2))
+
+
+def test_pairs_at_the_threshold_share_a_band():
+    assert band_count(85) == 24
+    for percent in (50, 80, 85, 95, 100):
+        assert (1 - (percent / 100) ** ROWS) ** band_count(percent) < 1e-6
+
+
 def test_similar_signatures_are_not_pruned():
     for n, least in least_matches(0.85, 1e-6).items():
         assert 0 < least < 0.85 * n
