@@ -1,19 +1,21 @@
 """Quality rules whose cutoffs carry a guarantee on clean documents.
 
 Every document gets text statistics.  A rule rejects documents whose statistic
-exceeds a cutoff, and each stratum (language) has its own cutoffs, chosen from a
-fixed grid on documents labelled good or bad:
-
-- A cutoff is valid when the good documents it rejects are so few that, were the
-  true share of good documents rejected above the limit, so few would be seen only
-  with a probability below the error level (exact binomial tail).
-- The limit is divided among the rules, and the error level among all rules and
-  strata (Bonferroni).  With probability 1 - `error`, no stratum then loses more
-  than `limit` of its good documents.  Cutoffs are nested, so looking at the whole
-  grid needs no further correction.
-- Of the valid cutoffs the one that gains most is taken: bad documents rejected
+exceeds a cutoff.  The cutoffs of all rules are tightened together: a cutoff is a
+multiple of the share that is usual for its rule, and all rules have the same
+multiple.  Each stratum (language) has its own multiple, chosen from a fixed grid on
+documents labelled good or bad:
+
+- A multiple is valid when the good documents that the rules reject together are so
+  few that, were the true share of good documents rejected above the limit, so few
+  would be seen only with a probability below the error level (exact binomial tail).
+- The error level is divided among the strata (Bonferroni).  With probability
+  1 - `error`, no stratum then loses more than `limit` of its good documents.  What a
+  multiple rejects, every smaller one rejects too, so looking at the whole grid and at
+  all rules needs no further correction.
+- Of the valid multiples the one that gains most is taken: bad documents rejected
   less ten times the good ones, the laxest at a tie.  A stratum with too few labels
-  for a guarantee, or a rule that gains nothing, rejects nothing.
+  for a guarantee (217 good ones at four strata), or without a gain, rejects nothing.
 
 Everything is built-in column functions; texts are read once.
 """
@@ -28,13 +30,15 @@ from salarium.sources.tables import new_run_dir, write_table
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 GRID = 200
+STEPS = 50
 PRICE = 10
-# Rule -> the statistic it limits, as a share of the count beside it.
+# Rule -> the statistic it limits, as a share of the count beside it, and the share usual as a limit.
+# Steps of the grid are STEPS to the usual share.
 RULES = {
-    "symbols": ("n_symbols", "n_words"),
-    "repeated_lines": ("n_dup_lines", "n_lines"),
-    "repeated_words": ("n_repeat_words", "n_words"),
-    "capitals": ("n_capitals", "word_chars"),
+    "symbols": ("n_symbols", "n_words", 0.1),
+    "repeated_lines": ("n_dup_lines", "n_lines", 0.3),
+    "repeated_words": ("n_repeat_words", "n_words", 0.2),
+    "capitals": ("n_capitals", "word_chars", 0.3),
 }
 
 
@@ -82,10 +86,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return rows.withColumn("n_repeat_words", F.expr(f"if(_repeats, {covered}, 0L)")).drop("_windows", "_repeats")
 
 
-def _steps(statistic: str, of: str) -> Column:
+def _steps(statistic: str, of: str, usual: float) -> Column:
     """Grid steps a document's share exceeds: cutoff number c rejects it if this is above c."""
     share = F.coalesce(F.col(statistic) / F.nullif(F.col(of), F.lit(0)), F.lit(0.0))
-    return F.least(F.ceil(share * GRID), F.lit(GRID + 1)).cast("int")
+    return F.least(F.ceil(share / usual * STEPS), F.lit(GRID + 1)).cast("int")
 
 
 def allowed_rejections(good: str, limit: float, error: float) -> Column:
@@ -104,38 +108,33 @@ def allowed_rejections(good: str, limit: float, error: float) -> Column:
 
 
 def choose_cutoffs(labelled: DataFrame, limit: float = 0.02, error: float = 0.05) -> DataFrame:
-    """Cutoffs per stratum from rows with stratum, good (boolean) and the statistics.
+    """Cutoff per stratum from rows with stratum, good (boolean) and the statistics.
 
-    Returns stratum and `cutoffs`, a map from rule to the grid step above which a
-    document is rejected.
+    Returns stratum and `cutoff`, the grid step above which any rule rejects a document.
     """
-    entries = F.array(*[F.struct(F.lit(r).alias("rule"), _steps(*s).alias("step")) for r, s in RULES.items()])
     counts = (
-        labelled.select("stratum", "good", F.explode(entries).alias("e"))
-        .groupBy("stratum", "e.rule", "e.step")
+        labelled.select("stratum", "good", F.greatest(*[_steps(*s) for s in RULES.values()]).alias("step"))
+        .groupBy("stratum", "step")
         .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
     )
     strata = labelled.where("good").groupBy("stratum").agg(F.count("*").alias("total"))
-    tests = labelled.select("stratum").distinct().count() * len(RULES)
-    strata = strata.withColumn("allowed", allowed_rejections("total", limit / len(RULES), error / max(1, tests)))
-    # Rows per rule and stratum are at most the steps of the grid.
-    above = Window.partitionBy("stratum", "rule").orderBy(F.desc("step"))
+    tests = labelled.select("stratum").distinct().count()
+    strata = strata.withColumn("allowed", allowed_rejections("total", limit, error / max(1, tests)))
+    # Rows per stratum are at most the steps of the grid.
+    above = Window.partitionBy("stratum").orderBy(F.desc("step"))
     rejected = counts.select(
         "stratum",
-        "rule",
         (F.col("step") - 1).alias("cutoff"),
         F.sum("good").over(above).alias("good"),
         F.sum("bad").over(above).alias("bad"),
     )
     gain = F.col("bad") - PRICE * F.col("good")
-    best = (
+    return (
         rejected.join(strata, "stratum")
         .where((F.col("good") <= F.col("allowed")) & (gain > 0) & (F.col("cutoff") >= 0))
-        .groupBy("stratum", "rule")
+        .groupBy("stratum")
         .agg(F.max(F.struct(gain.alias("gain"), "cutoff")).alias("best"))
-    )
-    return best.groupBy("stratum").agg(
-        F.map_from_entries(F.collect_list(F.struct("rule", F.col("best.cutoff")))).alias("cutoffs")
+        .select("stratum", "best.cutoff")
     )
 
 
@@ -158,7 +157,7 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, limit: float = 0.02,
     # Written, the few cutoffs have a known size, and no language's rows meet in one task.
     cutoffs = write_table(cutoffs, f"{path}/cutoffs")
     failed = [
-        F.when(_steps(*s) > F.col("cutoffs")[r], F.lit(r)) for r, s in RULES.items()
+        F.when(_steps(*s) > F.col("cutoff"), F.lit(r)) for r, s in RULES.items()
     ]
     judged = rows.join(cutoffs, "stratum", "left").withColumn("rejected_by", F.array_compact(F.array(*failed)))
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("rejected_by") == 0)).drop("cutoffs", "stratum")
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("rejected_by") == 0)).drop("cutoff", "stratum")

@@ -74,6 +74,15 @@ def test_rules_reject_noise_and_keep_clean_texts(docs):
     assert got[300].n_words == 0 and got[300].base_failed and not got[301].kept
 
 
+def test_few_labels_suffice_for_a_guarantee(spark):
+    """240 good texts in each of four languages; the bad ones are full of symbols made up for the test."""
+    rng = random.Random(7)
+    rows = [(i, _text(rng, 30) + ("" if i % 9 else " #a| |b# c#| |#d e|# |f# #g| h## ||i #j# |k|"), f"l{i % 4}", int(i % 9 != 0)) for i in range(1080)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    got = quality_rules.apply_quality_rules(docs, docs.select("doc_id", "quality")).collect()
+    assert not any(r.base_failed for r in got) and all(r.kept == (r.doc_id % 9 != 0) for r in got)
+
+
 def test_mixing_reaches_target_shares(spark, docs, scratch_dir):
     rows = docs.withColumn("n_tokens", mixing.count_words(F.col("text"))).withColumn("topic", F.lit("t"))
     targets = {
