@@ -10,6 +10,9 @@ counts and joins by n-gram, order by order.  For scoring, documents are dealt in
 shards of a few megabytes; a shard asks for its distinct n-grams, the requests are
 joined with the model, and the answers meet the shard's texts again.
 
+Several models can be built at once: the number of a model, 0 to 7, stands in the top
+byte of its n-grams, and suffixes keep it.
+
 Texts begin after blanks, so short texts have n-grams too.
 """
 
@@ -19,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salarium.llm.text import text_chunks
@@ -27,8 +30,9 @@ from salarium.sources.tables import write_table
 
 ORDER = 4
 SHARD_BYTES = 16 << 20
+MODEL_BIT = 56
 # Takes the bytes of some texts and their offsets; returns what the texts consist of, as
-# integers of at most 61 bits, and where each text's part of these begins.
+# integers of at most 60 bits, and where each text's part of these begins.
 Splitter = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
@@ -75,8 +79,8 @@ def count_ngrams(docs: DataFrame, fold_case: bool, order: int = ORDER) -> DataFr
     return count_parts(docs, byte_ngrams(fold_case, order))
 
 
-def count_parts(docs: DataFrame, split: Splitter) -> DataFrame:
-    """Everything the documents consist of, as `gram`, with its counts n_1 and n_2 in the groups 1 and 2."""
+def count_parts(docs: DataFrame, split: Splitter, groups: int = 2) -> DataFrame:
+    """Everything the documents consist of, as `gram`, with its counts n_1, n_2 and so on in the groups (7 at most)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,19 +88,24 @@ def count_parts(docs: DataFrame, split: Splitter) -> DataFrame:
             found = []
             for first, end, data, offsets in text_chunks(batch.column("text")):
                 grams, starts = split(data, offsets)
-                keys, counts = np.unique(grams * 4 + np.repeat(group[first:end], np.diff(starts)), return_counts=True)
+                keys, counts = np.unique(grams * 8 + np.repeat(group[first:end], np.diff(starts)), return_counts=True)
                 found.append((keys, counts))
             if found:
                 keys, at = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
                 counts = np.bincount(at, np.concatenate([c for _, c in found])).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(keys >> 2), pa.array(keys & 3), pa.array(counts)], ["gram", "group", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys >> 3), pa.array(keys & 7), pa.array(counts)], ["gram", "group", "n"])
 
     rows = docs.select("text", "group").mapInArrow(run, "gram long, group long, n long")
     return rows.groupBy("gram").agg(
-        *[F.sum(F.when(F.col("group") == g, F.col("n")).otherwise(0)).alias(f"n_{g}") for g in (1, 2)]
+        *[F.sum(F.when(F.col("group") == g, F.col("n")).otherwise(0)).alias(f"n_{g}") for g in range(1, groups + 1)]
     )
 
 
+def _suffix(length: int) -> Column:
+    """The last bytes of an n-gram, with the number of its model."""
+    return F.col("gram").bitwiseAND(F.lit(7 << MODEL_BIT | (1 << 8 * length) - 1))
+
+
 def discounts(counts: DataFrame) -> list[float]:
     """What is taken from counts of one, two and more, by how many n-grams have them."""
     n1, n2, n3, n4 = counts.agg(*[F.count_if(F.col("n") == i) for i in (1, 2, 3, 4)]).first()
@@ -118,7 +127,7 @@ def interpolate(wanted: DataFrame, counts: DataFrame, lower: DataFrame, order: i
     )
     kept = n - F.when(n == 1, d1).when(n == 2, d2).otherwise(d3)
     rows = wanted.withColumns(
-        {"context": F.shiftright("gram", 8), "suffix": F.col("gram").bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1))}
+        {"context": F.shiftright("gram", 8), "suffix": _suffix(order - 1)}
     )
     rows = rows.join(counts, "gram", "left").join(contexts, "context", "left").join(lower.toDF("suffix", "lower"), "suffix")
     p = (F.coalesce(kept, F.lit(0.0)) + F.col("freed") * F.col("lower")) / F.col("total")
@@ -129,12 +138,12 @@ def shared_backoff(grams: DataFrame, path: str, order: int = ORDER) -> DataFrame
     """Probabilities of all suffixes of `order` - 1 bytes, from both groups together.
 
     Below the highest order an n-gram counts once for every different byte before it."""
-    suffix = lambda k: F.col("gram").bitwiseAND(F.lit((1 << 8 * k) - 1)).alias("gram")
+    suffix = lambda k: _suffix(k).alias("gram")
     counts, levels = grams.where("n_1 + n_2 > 0").select("gram"), []
     for k in range(order - 1, 0, -1):
         counts = write_table(counts.groupBy(suffix(k)).agg(F.count("*").alias("n")), f"{path}/counts_{k}")
         levels.append((k, counts))
-    p = grams.sparkSession.createDataFrame([(0, 1 / 256)], "gram long, p double")
+    p = grams.sparkSession.createDataFrame([(m << MODEL_BIT, 1 / 256) for m in range(8)], "gram long, p double")
     for k, counts in reversed(levels):
         p = write_table(interpolate(grams.select(suffix(k)).distinct(), counts, p, k), f"{path}/order_{k}")
     return p
@@ -145,16 +154,21 @@ def score_texts(
     values: DataFrame,
     summary: Callable[[np.ndarray, np.ndarray], np.ndarray],
     split: Splitter,
+    models: int = 1,
 ) -> DataFrame:
     """Summarise the values of what each document consists of.
 
     `values` has gram and value; what it lacks has value 0.  `summary` takes the values
     of some texts' parts and where each text's begin, and returns a number per text.
+    With several `models`, `docs` has the number of each document's in `model`.
     Returns doc_id, n_bytes and score per row."""
 
+    def model(table: pa.Table) -> int:
+        return table.column("shard")[0].as_py() % models << MODEL_BIT
+
     def requests(table: pa.Table) -> pa.Table:
         found = [np.unique(split(d, o)[0]) for _, _, d, o in text_chunks(table.column("text"))]
-        grams = np.unique(np.concatenate(found)) if found else np.empty(0, np.int64)
+        grams = np.unique(np.concatenate(found)) + model(table) if found else np.empty(0, np.int64)
         return pa.table({"shard": np.full(len(grams), table.column("shard")[0].as_py(), np.int64), "gram": grams})
 
     def scores(texts: pa.Table, answers: pa.Table) -> pa.Table:
@@ -165,6 +179,7 @@ def score_texts(
         sizes, found = [np.empty(0, np.int64)], [np.empty(0)]
         for _, _, data, offsets in text_chunks(texts.column("text")):
             own, starts = split(data, offsets)
+            own = own + model(texts)
             at = np.searchsorted(grams, own)
             found.append(summary(np.where(grams[at] == own, known[at], 0), starts))
             sizes.append(np.diff(offsets))
@@ -173,7 +188,8 @@ def score_texts(
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(48, -(-total // SHARD_BYTES))
     # Both uses of the dealt texts are the same exchange, which Spark runs once.
-    dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"))
+    shard = F.pmod(F.xxhash64("doc_id"), F.lit(-(-shards // models))) * models + (F.col("model") if models > 1 else 0)
+    dealt = docs.select("doc_id", "text", shard.alias("shard"))
     asked = dealt.groupBy("shard").applyInArrow(requests, "shard long, gram long")
     answers = asked.join(values.select("gram", F.col("value").cast("float")), "gram")
     return dealt.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(

@@ -50,7 +50,7 @@ def distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     pairs = np.zeros(np.count_nonzero(inside), np.uint64)
     for i in range(6):
         pairs = (pairs << np.uint64(8)) | data[wide[inside] + i]
-    words, owner = np.concatenate([words, mix(pairs)]) >> np.uint64(3), np.concatenate([owner, text[inside]])
+    words, owner = np.concatenate([words, mix(pairs)]) >> np.uint64(4), np.concatenate([owner, text[inside]])
 
     by = np.lexsort((words, owner))
     words, owner = words[by].astype(np.int64), owner[by]

@@ -120,6 +120,16 @@ def test_perplexity_rejects_noise(docs):
     assert np.mean(noise) > 0.95 and np.mean(clean) > 0.95
 
 
+def test_perplexity_rejects_noise_in_a_small_language(spark):
+    """The noise is made up for the test."""
+    rng = random.Random(4)
+    rows = [(i, _text(rng, 60), "fr" if i < 12 else "en", True) for i in range(200)]
+    rows += [(i, "".join(rng.choice("#$%&XQZ|<> ") for _ in range(300)), "fr", False) for i in range(200, 206)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, good boolean")
+    got = quality_classifier.classify_quality(docs, docs.where("good")).where("lang = 'fr'").collect()
+    assert not any(r.kept for r in got if r.doc_id >= 200) and sum(r.kept for r in got) >= 11
+
+
 def test_toxicity_on_unseen_documents(docs):
     got = toxicity.score_toxicity(docs, docs.select("doc_id", "toxic")).toPandas().set_index("doc_id")
     unseen = got[got.held_out & (got.index < 300)]
