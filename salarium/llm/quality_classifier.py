@@ -3,8 +3,8 @@
 Trusted documents fall into five folds.  Each fold has a model, trained on the trusted
 documents of the four others, that judges all documents of the fold.  So no document is
 judged by a model that has seen it, and every trusted one counts for its language's
-threshold: a high quantile of their perplexities, widened by a margin.  Documents above
-their language's threshold are rejected.
+threshold: a high quantile of their perplexities.  Documents above their language's
+threshold are rejected.
 
 A language with few trusted documents has too few for a high quantile.  Its threshold is
 their median times the quantile, over all languages, of perplexity to language median.
@@ -33,7 +33,7 @@ def fold(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS
 
 
-def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, margin: float = 1.15) -> DataFrame:
+def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99) -> DataFrame:
     """Perplexity per byte and verdict of every document.
 
     `docs` needs doc_id, text and lang (null: a language of its own), `trusted` the
@@ -69,7 +69,7 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99
     centres = write_table(centres, f"{path}/centres")
     spread = unseen.join(centres, "lang").agg(high(F.col("perplexity") / F.col("median"))).first()[0]
     threshold = F.when(F.col("n") >= LEAST_TRUSTED, F.col("own")).otherwise(F.col("median") * F.lit(spread))
-    limits = centres.select("lang", (threshold * margin).alias("threshold"))
+    limits = centres.select("lang", threshold.alias("threshold"))
     return rows.join(limits, "lang", "left").select(
         "doc_id", "lang", "n_bytes", "perplexity", "threshold",
         F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("kept"),

@@ -120,6 +120,12 @@ def test_perplexity_rejects_noise(docs):
     assert np.mean(noise) > 0.95 and np.mean(clean) > 0.95
 
 
+def test_threshold_is_a_perplexity_of_trusted_text(docs):
+    trusted = docs.where("quality = 1").select("doc_id")
+    got = quality_classifier.classify_quality(docs, trusted).join(trusted, "doc_id").toPandas()
+    assert len(got) == 240 and all(np.isin(got.threshold, got.perplexity))
+
+
 def test_perplexity_rejects_noise_in_a_small_language(spark):
     """The noise is made up for the test."""
     rng = random.Random(4)
