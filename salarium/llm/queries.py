@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salarium.llm import bpe, mixing, near_dedup, quality_classifier, quality_rules, substring_dedup, token_counts, token_files, toxicity
+from salarium.llm import bpe, embedding_dedup, mixing, near_dedup, quality_classifier, quality_rules, substring_dedup, token_counts, token_files, toxicity
 from salarium.sources.tables import new_run_dir, read_table
 
 WORD_BPE = "word_bpe_49k.json"
@@ -91,3 +91,8 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return substring_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and component of every embedding."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
