@@ -12,11 +12,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salarium.llm import bpe, embedding_dedup, mixing, near_dedup, quality_classifier, quality_rules, substring_dedup, token_counts, token_files, toxicity
+from salarium.llm import (
+    bpe,
+    embedding_dedup,
+    mixing,
+    near_dedup,
+    quality_classifier,
+    quality_rules,
+    substring_dedup,
+    token_counts,
+    token_files,
+    tokenizer_alignment,
+    toxicity,
+)
 from salarium.sources.tables import new_run_dir, read_table
 
 WORD_BPE = "word_bpe_49k.json"
 PIECES = "piece_bpe_32k.model"
+BYTE_BPE = "byte_bpe_50k.json"
 END_ID = 2
 
 
@@ -96,3 +109,8 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and component of every embedding."""
     return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def tokenizer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alignment of every document's byte-level tokens with its pieces, with corpus-wide pair counts."""
+    return tokenizer_alignment.align_tokenizers(read_table(spark, data_dir, "documents"), vocabulary(BYTE_BPE), vocabulary(PIECES))
