@@ -23,7 +23,7 @@ cut there and each distinct segment is tokenized once per worker.
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -32,6 +32,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 
 from salarium.llm.bpe import byte_characters
 from salarium.llm.text import mix, text_chunks
@@ -41,6 +42,9 @@ CACHED_SEGMENTS = 400_000
 SHARD_KEYS = 1 << 16
 KEYS_AT_ONCE = 1 << 21
 FAN_IN = 16
+TOGETHER = 256
+# How byte-level BPE cuts a text before merging.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -66,6 +70,25 @@ def segment_starts(data: np.ndarray, heads: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def byte_level_bpe(path: str) -> tuple[Encoding, list[bytes]]:
+    """The byte-level BPE of a definition in JSON, and the bytes of each id."""
+    with open(path, encoding="utf-8") as file:
+        definition = json.load(file)
+    model, cut = definition["model"], definition["pre_tokenizer"]
+    if cut["type"] != "ByteLevel" or not cut["use_regex"] or cut["add_prefix_space"] or definition["normalizer"]:
+        raise ValueError(f"{path} is not a plain byte-level BPE")
+    value = {c: i for i, c in enumerate(byte_characters())}
+    tokens = {i: bytes(map(value.get, w)) for w, i in model["vocab"].items() if set(w) <= value.keys()}
+    by_rank = sorted(i for i, t in tokens.items() if len(t) == 1) + [
+        model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]
+    ]
+    # The encoder takes ids for ranks.
+    if any(i > j for i, j in zip(by_rank, by_rank[1:])):
+        raise ValueError(f"the ids of {path} do not follow its merges")
+    ranks = {tokens[i]: i for i in by_rank}
+    return Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={}), [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+
+
 class Aligner:
     """Two tokenizers with the aligned segments met so far.
 
@@ -75,17 +98,11 @@ class Aligner:
     COUNTS = ("n_a", "n_b", "n_groups", "n_links", "sound", "first_link")
 
     def __init__(self, path_a: str, path_b: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        self.a = Tokenizer.from_file(path_a)
-        self.a.encode_special_tokens = True
+        self.a, self.bytes_a = byte_level_bpe(path_a)
         self.b = SentencePieceProcessor(model_file=path_b)
         self.ids_b = self.b.get_piece_size()
-        value = {c: i for i, c in enumerate(byte_characters())}
-        words = {i: w for w, i in self.a.get_vocab(with_added_tokens=False).items()}
-        self.bytes_a = [bytes(map(value.get, words[i])) if i in words else b"" for i in range(max(words) + 1)]
         self.bytes_b = [
             bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode()
             for i in range(self.ids_b)
@@ -118,23 +135,45 @@ class Aligner:
         first = np.searchsorted(starts, offsets + np.append(0, np.cumsum(np.diff(offsets) > 0)))
         return numbers, first
 
+    def _encode(self, texts: list[bytes]) -> tuple[list, list, np.ndarray]:
+        """Ids of each text under A and B, and whether both give its bytes back; ids of other texts are dropped."""
+        strings = [t.decode() for t in texts]
+        a = [self.a.encode_ordinary(t) for t in strings]
+        b = self.b.encode([t[1:] for t in strings], num_threads=1)
+        sound = [
+            b"".join(map(self.bytes_b.__getitem__, y)) == t and b"".join(map(self.bytes_a.__getitem__, x)) == t
+            for t, x, y in zip(texts, a, b)
+        ]
+        return *([ids if ok else [] for ids, ok in zip(side, sound)] for side in (a, b)), np.array(sound)
+
     def _learn(self, new: list[bytes]) -> None:
         if not new:
             return
-        texts = [s.decode() for s in new]
-        a = [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
-        b = self.b.encode([t[1:] for t in texts], num_threads=1)
-        sound = [
-            b"".join([self.bytes_b[i] for i in y]) == s and b"".join([self.bytes_a[i] for i in x]) == s for s, x, y in zip(new, a, b)
-        ]
-        a, b = ([ids if ok else [] for ids, ok in zip(side, sound)] for side in (a, b))
-        n_a, n_b = (np.array([len(ids) for ids in side], np.int64) for side in (a, b))
+        whole, sizes = b"".join(new), np.array([len(s) for s in new])
+        starts = np.cumsum(sizes) - sizes
+        # Segments are tokenized in runs, where a text of them would be cut at the same places.
+        natural = np.isin(starts, segment_starts(np.frombuffer(whole, np.uint8), starts[:1]), assume_unique=True)
+        natural[::TOGETHER] = False
+        runs = np.flatnonzero(~natural)
+        bounds = np.append(starts[runs], len(whole)).tolist()
+        a, b, sound = self._encode([whole[i:j] for i, j in zip(bounds, bounds[1:])])
+        sound = np.repeat(sound, np.diff(np.append(runs, len(new))))
+        if not sound.all():
+            # The segments of a run that does not survive are judged one by one.
+            order = np.flatnonzero(~sound)
+            more_a, more_b, alone = self._encode([new[i] for i in order])
+            sound[order] = alone
+            a, b = a + more_a, b + more_b
+            new = [new[i] for i in np.append(np.setdiff1d(np.arange(len(new)), order), order)]
+            sound = np.append(np.ones(len(new) - len(order), bool), alone)
+            sizes = np.array([len(s) for s in new])
         a, b = (np.array([i for ids in side for i in ids], np.int64) for side in (a, b))
         end_a, end_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
         start_a, start_b = end_a - self.size_a[a], end_b - self.size_b[b]
-        common = np.intersect1d(end_a, end_b)
-        last = np.append(0, end_a)[np.cumsum(n_a)]
-        n_groups = np.diff(np.searchsorted(common, last, "right"), prepend=0)
+        ends = np.cumsum(sizes * sound)
+        n_a, n_b = (np.diff(np.searchsorted(end, ends, "right"), prepend=0) for end in (end_a, end_b))
+        common = np.intersect1d(end_a, end_b, assume_unique=True)
+        n_groups = np.diff(np.searchsorted(common, ends, "right"), prepend=0)
         first = np.searchsorted(end_b, start_a, "right")
         n = np.searchsorted(start_b, end_a, "left") - first
         links = np.repeat(a, n) * self.ids_b + b[ranges(first, n)]
@@ -142,7 +181,7 @@ class Aligner:
         n_links = np.diff(per_token[np.cumsum(n_a)], prepend=0)
         texts = self._group_texts(a, b, end_a, end_b, common, n_a + n_b)
         found = dict(
-            n_a=n_a, n_b=n_b, n_groups=n_groups, n_links=n_links, sound=np.array(sound, np.int64),
+            n_a=n_a, n_b=n_b, n_groups=n_groups, n_links=n_links, sound=sound.astype(np.int64),
             first_link=len(self.links) + np.cumsum(n_links) - n_links,
         )
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
