@@ -131,6 +131,13 @@ class CoverTree:
             own = own[~covered]
         return parts
 
+    def level(self, radius: float) -> np.ndarray:
+        """The widest nodes that stay within a radius; together they hold every vector once."""
+        inner = np.flatnonzero(self.children)
+        above = np.full(len(self.lo), np.inf)
+        above[1:] = np.repeat(self.radius[inner], self.children[inner])
+        return np.flatnonzero((self.radius <= radius) & (above > radius))
+
     def pack(self) -> bytes:
         out = io.BytesIO()
         np.savez(out, **{f: getattr(self, f) for f in self.FIELDS})
@@ -173,12 +180,14 @@ class _Walk:
     def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids with links, the number of vectors they are linked with, and the smallest id they reach."""
         left, right = self.trees
-        tops = [np.arange(t.child[0], t.child[0] + t.children[0]) if t.children[0] else np.zeros(1, np.int64) for t in self.trees]
+        tops = [t.level(self.distance) for t in self.trees]
         a, b = (self._reach_columns(t, top, side) for side, (t, top) in enumerate(zip(self.trees, tops)))
         for i in range(0, len(a), TILE):
             for j in range(0, len(b), TILE):
-                u, v = np.nonzero(a[i : i + TILE] @ b[j : j + TILE].T >= 1 - 1e-4)
-                self._descend(tops[0][i + u], tops[1][j + v])
+                near = a[i : i + TILE] @ b[j : j + TILE].T >= 1 - 1e-4
+                rows = np.flatnonzero(near.any(axis=1))
+                u, v = np.nonzero(near[rows])
+                self._descend(tops[0][i + rows[u]], tops[1][j + v])
         return self._result()
 
     def _reach_columns(self, tree: CoverTree, nodes: np.ndarray, side: int) -> np.ndarray:
