@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from tiktoken import Encoding
 
 from salarium.llm.bpe import byte_characters
-from salarium.llm.text import mix, text_chunks
+from salarium.llm.text import mix, ranges, text_chunks
 from salarium.sources.tables import new_run_dir, write_table
 
 CACHED_SEGMENTS = 400_000
@@ -47,11 +47,6 @@ TOGETHER = 256
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers start, start + 1, ... of each run, one run after the other."""
-    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-
-
 def segment_starts(data: np.ndarray, heads: np.ndarray) -> np.ndarray:
     """Where segments begin: at each text's head, and at blanks between solid characters.
 
