@@ -76,11 +76,14 @@ def feed_stream(spark: SparkSession, folder: str, schema: str, feed: str, glob:
                 max_files: int | None) -> DataFrame:
     """One change feed as a stream of Parquet files, tagged with its feed.
 
-    Files are found in sub-folders too, so each delivery may be a folder of parts.
+    In a folder of the feed's own, files are found in sub-folders too, so each delivery may
+    be a folder of parts.  With `glob` the folder is shared, and only its own files count.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
+    else:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.parquet(folder).withColumn("feed", F.lit(feed))

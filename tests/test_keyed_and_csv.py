@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salarium.functions.columns import round_year, series_title
 from salarium.operators.keyed import delete_by_key, run_sql, select_series, split_valid, upsert_by_key
-from salarium.sources.csv_files import read_csv, read_inferred_csv, read_typed_csv, write_csv
+from salarium.sources.csv_files import read_csv, read_inferred_csv, read_typed_csv, write_one_csv
 
 
 def test_upsert_and_delete_by_key(spark):
@@ -83,8 +83,8 @@ def test_export_dialect_round_trip(spark, scratch_dir):
         (3, 2023, "", "FT", "plain", "EUR", -5, "DE", 100, "DE", "S"),
     ]
     df = spark.createDataFrame(data, schema)
-    write_csv(df, path, single_file=True)
-    [part] = glob.glob(f"{path}/*.csv")
+    write_one_csv(df, path)
+    [part] = glob.glob(f"{path}/part-*")
     raw = open(part, encoding="utf-8", newline="").read()
     assert raw.startswith("id,work_year,experience_level")
     assert "\r\n" in raw

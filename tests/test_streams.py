@@ -3,17 +3,29 @@
 from __future__ import annotations
 
 import os
+import random
+import shutil
 import uuid
+from datetime import datetime, timedelta
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import data_dir, same_rows
-from salarium.plans import change_jobs, upload_jobs
+from salarium.operators.summary import level_summary
+from salarium.plans import change_jobs, stream_jobs, upload_jobs
 from salarium.schema import LEVEL_FEED, SALARY_FEED
 from salarium.sources.tables import table_path
 from salarium.streaming import change_stream as CS
-from salarium.streaming.upload_stream import run_upload_stream, upload_results
+from salarium.streaming.upload_stream import (
+    UploadPaths,
+    loaded_levels,
+    loaded_salaries,
+    maintained_summary,
+    run_upload_stream,
+    upload_results,
+)
 
 
 def _split_feed(src: str, dest: str, parts: int) -> list[str]:
@@ -94,20 +106,44 @@ def test_late_lower_seq_is_ignored(spark, scratch_dir, compact_every):
     assert rows[3].work_year == 2024 and rows[3].salary_in_usd == 18000
 
 
-def test_upload_stream_equals_batch_load(spark, scratch_dir):
+@pytest.mark.parametrize("seed", [0, 1])
+def test_uploads_in_any_order_equal_the_batch_load(spark, scratch_dir, seed):
+    """Files arrive shuffled, late ones displace accepted records, and the stream restarts after each arrival."""
     folder = data_dir("sf0.001")
     run = f"{scratch_dir}/uploads-{uuid.uuid4().hex}"
-    incoming = f"{run}/incoming"
-    os.makedirs(incoming)
-    uploads = upload_jobs.salary_uploads(spark, folder).orderBy("received_at", "file_id").collect()
-    salaries = table_path(folder, "salaries")
-    for row in uploads:
-        path = os.path.join(incoming, f"{row.file_id}.csv")
-        with open(path, "w", encoding="utf-8", newline="") as fh:
-            fh.write(row.content)
-        ts = row.received_at.timestamp()
-        os.utime(path, (ts, ts))
-        run_upload_stream(spark, incoming, salaries, f"{run}/state", f"{run}/checkpoint")
-    got = upload_results(spark, f"{run}/state").toPandas()
-    want = upload_jobs.salary_csv_load(spark, folder).toPandas()
-    assert same_rows(got, want)[0]
+    uploads = upload_jobs.salary_uploads(spark, folder)
+    # Every file comes again under a later id, received one microsecond earlier than the first.
+    again = uploads.withColumn("file_id", F.col("file_id") + 10_000).withColumn("received_at", F.expr("received_at - interval 1 microsecond"))
+    uploads = uploads.unionByName(again).cache()
+    paths = UploadPaths(f"{run}/incoming", table_path(folder, "salaries"), f"{run}/state", table_path(folder, "experience_levels"))
+    rows = uploads.collect()
+    random.Random(seed).shuffle(rows)
+    for k, row in enumerate(rows):
+        micros = int((row.received_at - datetime(1970, 1, 1)) / timedelta(microseconds=1))
+        place = f"{paths.folder}/received={micros}/{row.file_id}.csv"
+        os.makedirs(os.path.dirname(place), exist_ok=True)
+        with open(place, "w", encoding="utf-8", newline="") as file:
+            file.write(row.content)
+        if k % 3 == 2 or k == len(rows) - 1:
+            run_upload_stream(spark, paths, f"{run}/checkpoint", max_files=2)
+    batch = upload_jobs.load_salary_files(spark, uploads, spark.read.parquet(paths.salaries), f"{run}/batch")
+    ok, message = same_rows(upload_results(spark, paths).toPandas(), batch["results"].toPandas())
+    assert ok, message
+    salaries, levels = loaded_salaries(spark, paths), loaded_levels(spark, paths)
+    assert same_rows(salaries.toPandas(), batch["salaries"].toPandas())[0]
+    ok, message = same_rows(maintained_summary(spark, paths).toPandas(), level_summary(salaries, levels).toPandas())
+    assert ok, message
+    assert spark.read.parquet(f"{paths.state_dir}/displaced").count() > 0
+    rejected = spark.read.parquet(f"{paths.state_dir}/quarantine").drop("batch").distinct()
+    assert same_rows(rejected.toPandas(), batch["quarantine"].toPandas())[0]
+
+
+def test_only_the_given_feed_is_streamed(spark, scratch_dir):
+    """A file of the same name in a sub-folder belongs to another table."""
+    folder, copy = data_dir("sf0.001"), f"{scratch_dir}/{uuid.uuid4().hex}"
+    os.makedirs(f"{copy}/older")
+    for name in ("salaries", "experience_levels", SALARY_FEED, LEVEL_FEED):
+        shutil.copy(table_path(folder, name), copy)
+    shutil.copy(table_path(data_dir("sf0.01"), SALARY_FEED), f"{copy}/older")
+    got = stream_jobs.salary_snapshot_stream(spark, copy).toPandas()
+    assert same_rows(got, change_jobs.salaries_merge(spark, folder).toPandas())[0]
