@@ -54,6 +54,17 @@ def carry_last(
     return d.drop(*temps)
 
 
+def carry_max(df: DataFrame, keys: list[str], order: str, name: str, value: Column, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add as `name` the largest value on an earlier row of the same key (by `order`, unique per key)."""
+    blk = "_blk"
+    d = df.withColumn(blk, F.floor(F.col(order) / F.lit(block_size))).withColumn("_v", value)
+    local = Window.partitionBy(*keys, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = d.groupBy(*keys, blk).agg(F.max("_v").alias("_b")).select(*keys, blk, F.max("_b").over(earlier).alias("_p"))
+    d = _attach(d.withColumn("_l", F.max("_v").over(local)), blocks, keys, blk)
+    return d.withColumn(name, F.greatest("_l", "_p")).drop(blk, "_v", "_l", "_p")
+
+
 def running_sum(
     df: DataFrame,
     keys: list[str],

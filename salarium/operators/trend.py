@@ -40,9 +40,11 @@ def _single_point(t: Column, y: Column) -> tuple[Column, Column]:
     return t * y / d, y / d
 
 
-def fit_series(summary: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
+def fit_series(summary: DataFrame, base_year: int = BASE_YEAR, by: list[str] = SERIES_KEY) -> DataFrame:
     """Status, base value, coefficients and diagnostics of every series.
 
+    `by` may name more columns than the series key, such as the time of the summary.
+
     status, first match: 'no_base_year', 'no_post_base', 'invalid_salary' (a later
     mean is null, zero or negative), else 'ok'.  Coefficients and diagnostics
     are null unless 'ok'.
@@ -52,7 +54,7 @@ def fit_series(summary: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
     post = year > base_year
     t = F.when(post & (mean > 0), (year - F.lit(base_year)).cast("double"))
     y = F.when(post & (mean > 0), F.ln(mean))
-    agg = summary.groupBy(*SERIES_KEY).agg(
+    agg = summary.groupBy(*by).agg(
         F.count_if(year == base_year).alias("n_base"),
         F.max(F.when(year == base_year, mean)).alias("s0"),
         F.count_if(post).alias("n_post"),
@@ -82,7 +84,7 @@ def fit_series(summary: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
     D = n * F.col("stt") - F.col("st") * F.col("st")
     L = (T + F.sqrt(F.greatest(T * T - F.lit(4.0) * D, F.lit(0.0)))) / F.lit(2.0)
     fitted = agg.withColumn("status", status).select(
-        *SERIES_KEY,
+        *by,
         "status",
         F.col("s0").cast("double").alias("s0"),
         F.when(ok, F.when(one, a1).otherwise(F.col("slope"))).alias("a"),
