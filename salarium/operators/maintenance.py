@@ -138,22 +138,26 @@ def patched_state(
     new_lvl = _rows_per_snapshot(old_lvl, versions.levels, grid, ["id", "level"])
     new = pair_state(new_sal, new_lvl, by=["snap", "id"], extra=["snap"])
 
+    # One row per touched group: the old pairs' state (snapshot 0) and each snapshot's new one.
+    # The base state is joined once, and only the result has a row per snapshot.
+    sums = ["sum_salary", "n_salaries", "n_pairs"]
+    moved = old.select(F.lit(0).alias("snap"), *GROUP_KEY, *sums).unionByName(new.select("snap", *GROUP_KEY, *sums))
+    moved = moved.groupBy(*GROUP_KEY).agg(F.map_from_entries(F.collect_list(F.struct("snap", F.struct(*sums)))).alias("moved"))
     snaps = F.explode(F.sequence(F.lit(1), F.lit(versions.n_snaps))).alias("snap")
-    state_cols = ["sum_salary", "n_salaries", "n_pairs"]
-    parts = [
-        base_state.select(snaps, *GROUP_KEY, *state_cols, F.lit(0).alias("touched")),
-        old.select(snaps, *GROUP_KEY, *[(-F.col(c)).alias(c) for c in state_cols], F.lit(1).alias("touched")),
-        new.select("snap", *GROUP_KEY, *state_cols, F.lit(1).alias("touched")),
-    ]
-    combined = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return combined.groupBy("snap", *GROUP_KEY).agg(
-        F.sum("sum_salary").alias("sum_salary"),
-        F.sum("n_salaries").alias("n_salaries"),
-        F.sum("n_pairs").alias("n_pairs"),
-        (F.max("touched") == 1).alias("touched"),
-        F.sum(F.when(F.col("touched") == 0, F.col("n_pairs"))).alias("n_pairs_before"),
-        F.sum(F.when(F.col("touched") == 0, F.col("sum_salary"))).alias("sum_before"),
-        F.sum(F.when(F.col("touched") == 0, F.col("n_salaries"))).alias("n_salaries_before"),
+    rows = base_state.select(*GROUP_KEY, *sums).join(moved, GROUP_KEY, "full_outer").select(*GROUP_KEY, *sums, "moved", snaps)
+    left, came = F.try_element_at("moved", F.lit(0)), F.try_element_at("moved", F.col("snap"))
+
+    def patched(c: str):
+        return (F.coalesce(c, F.lit(0)) - F.coalesce(left[c], F.lit(0)) + F.coalesce(came[c], F.lit(0))).alias(c)
+
+    return rows.select(
+        "snap",
+        *GROUP_KEY,
+        *[patched(c) for c in sums],
+        (left.isNotNull() | came.isNotNull()).alias("touched"),
+        F.col("n_pairs").alias("n_pairs_before"),
+        F.col("sum_salary").alias("sum_before"),
+        F.col("n_salaries").alias("n_salaries_before"),
     )
 
 

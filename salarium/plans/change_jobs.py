@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from salarium.operators import changes as C
 from salarium.operators import maintenance as M
+from salarium.operators.summary import level_summary, level_summary_state
 from salarium.operators.trigger_replay import trigger_replay
 from salarium.schema import GROUP_KEY, LEVEL_FEED, SALARY_COLUMNS, SALARY_FEED
 from salarium.sources.tables import new_run_dir, read_table, write_table
@@ -91,8 +92,12 @@ def apply_change_batch(
     out: dict[str, DataFrame] = {}
     if salary_changes is not None or level_changes is not None:
         out["quarantine"] = write_table(quarantine(salary_changes, level_changes), f"{out_dir}/quarantine")
-    sal_w = C.latest_changes(salary_changes, SALARY_PAYLOAD, salary_ops) if salary_changes is not None else None
-    lvl_w = C.latest_changes(level_changes, ["level"], level_ops) if level_changes is not None else None
+    # Every later step reads the winners, so they are chosen once.
+    sal_w = lvl_w = None
+    if salary_changes is not None:
+        sal_w = write_table(C.latest_changes(salary_changes, SALARY_PAYLOAD, salary_ops), f"{out_dir}/salary_winners")
+    if level_changes is not None:
+        lvl_w = write_table(C.latest_changes(level_changes, ["level"], level_ops), f"{out_dir}/level_winners")
     out.update(apply_winner_batch(spark, salaries, levels, sal_w, lvl_w, out_dir, base_state))
     return out
 
@@ -107,15 +112,27 @@ def apply_winner_batch(
     base_state: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Apply already chosen winners: write both snapshots, then the summary state
-    and, last, the summary."""
+    and, last, the summary.
+
+    A stored state is patched; without one the new snapshots are aggregated."""
     out: dict[str, DataFrame] = {}
     new_sal, new_lvl = M.merged_tables(salaries, levels, sal_w, lvl_w)
     out["salaries"] = write_table(new_sal, f"{out_dir}/salaries")
     out["experience_levels"] = write_table(new_lvl, f"{out_dir}/experience_levels")
-    out.update(write_winner_summary(spark, salaries, levels, sal_w, lvl_w, out_dir, base_state))
+    if base_state is None:
+        state = level_summary_state(out["salaries"], out["experience_levels"])
+        out.update(_write_summary(state, out_dir))
+    else:
+        out.update(write_winner_summary(spark, salaries, levels, sal_w, lvl_w, out_dir, base_state))
     return out
 
 
+def _write_summary(state: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    state = write_table(state, f"{out_dir}/summary_state")
+    summary = write_table(M.summary_from_state(state), f"{out_dir}/avg_salaries_with_level", order_by=GROUP_KEY)
+    return {"summary_state": state, "summary": summary}
+
+
 def write_winner_summary(
     spark: SparkSession,
     salaries: DataFrame,
@@ -127,17 +144,10 @@ def write_winner_summary(
 ) -> dict[str, DataFrame]:
     """Write the summary state and the summary after the winners, from the tables
     as they were before them (only the changed ids' rows are looked up)."""
-    out: dict[str, DataFrame] = {}
     state = M.patched_state(salaries, levels, _winner_versions(sal_w, lvl_w, spark), base_state)
-    state = write_table(
-        state.where((F.col("snap") == 1) & (F.col("n_pairs") > 0)).drop("snap", "touched", "n_pairs_before", "sum_before", "n_salaries_before"),
-        f"{out_dir}/summary_state",
-    )
-    out["summary_state"] = state
-    out["summary"] = write_table(
-        M.summary_from_state(state), f"{out_dir}/avg_salaries_with_level", order_by=GROUP_KEY
+    return _write_summary(
+        state.where("snap = 1 AND n_pairs > 0").drop("snap", "touched", "n_pairs_before", "sum_before", "n_salaries_before"), out_dir
     )
-    return out
 
 
 def change_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,9 +243,10 @@ def summary_as_of_time(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """The level summary as it stood at `cutoff`."""
-    salaries, levels, sal_c, lvl_c = _tables(spark, data_dir)
-    state = M.patched_state(salaries, levels, M.versions_from_feeds(sal_c, lvl_c, [cutoff]))
-    return M.summary_from_state(state)
+    salaries, levels, *feeds = _tables(spark, data_dir)
+    until = F.col("changed_at") <= F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    sal_w, lvl_w = (C.latest_changes(f.where(until), p) for f, p in zip(feeds, (SALARY_PAYLOAD, ["level"])))
+    return level_summary(*M.merged_tables(salaries, levels, sal_w, lvl_w))
 
 
 def summary_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
