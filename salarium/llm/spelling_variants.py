@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salarium.llm.text import ranges, text_chunks
+from salarium.llm.text import ranges, runs_of, text_chunks
 from salarium.sources.tables import new_run_dir, write_table
 
 INDEX_WORDS = 1 << 15
@@ -43,14 +43,7 @@ def letter_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     wide = data == 0xC3
     inside = ((data >= 97) & (data <= 122)) | wide
     inside[1:] |= wide[:-1]
-    edges = np.zeros(len(data) + 1, bool)
-    edges[1:-1] = inside[1:] != inside[:-1]
-    edges[[0, -1]] = True
-    edges[offsets] = True
-    cuts = np.flatnonzero(edges)
-    starts, ends = cuts[:-1], cuts[1:]
-    words = inside[starts] if len(data) else np.zeros(0, bool)
-    return data, starts[words], ends[words]
+    return data, *runs_of(inside, offsets)
 
 
 def runs_as_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.DictionaryArray:

@@ -31,6 +31,25 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+def runs_of(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First position and end of every longest run of true values that stays within one text."""
+    edges = np.zeros(len(inside) + 1, bool)
+    edges[1:-1] = inside[1:] != inside[:-1]
+    edges[[0, -1]] = True
+    edges[offsets] = True
+    cuts = np.flatnonzero(edges)
+    kept = inside[cuts[:-1]]
+    return cuts[:-1][kept], cuts[1:][kept]
+
+
+def byte_strings(column: pa.LargeBinaryArray) -> list[bytes]:
+    """The values of a column without nulls, cut from its buffer at once."""
+    _, offsets, data = column.buffers()
+    ends = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1].tolist()
+    raw = data.to_pybytes() if data is not None else b""
+    return [raw[a:b] for a, b in zip(ends, ends[1:])]
+
+
 @lru_cache(maxsize=1)
 def _byte_values() -> np.ndarray:
     return mix(np.arange(1, 257, dtype=np.uint64) * _MULTIPLIER)

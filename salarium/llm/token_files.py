@@ -25,11 +25,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salarium.llm.text import byte_strings, ranges, runs_of, text_chunks
 from salarium.sources.tables import write_table
 
 BATCH_SEQUENCES = 256
 CACHED_WORDS = 700_000
-PART_ROWS = 500
 
 
 class _Tokenizer:
@@ -41,17 +41,37 @@ class _Tokenizer:
 
         self.model = Tokenizer.from_file(path)
         self.type = np.dtype("<u2" if self.model.get_vocab_size() <= 1 << 16 else "<u4")
-        self.words: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(t or "").encode().split() for t in texts]
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        new = list({w for words in split for w in words if w not in self.words})
-        found = self.model.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        for word, encoding in zip(new, found):
-            self.words[word] = np.array(encoding.ids, self.type).tobytes()
-        return [b"".join([self.words[w] for w in words]) for words in split]
+        self.clear()
+
+    def clear(self) -> None:
+        self.known: dict[bytes, int] = {}
+        self.ids, self.starts, self.sizes = np.empty(0, self.type), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of a run of texts, each closed by the end id, and their number per text."""
+        if len(self.known) > CACHED_WORDS:
+            self.clear()
+        inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
+        starts, ends = runs_of(inside, offsets)
+        bounds = np.append(0, np.cumsum(ends - starts)).astype(np.int64)
+        words = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data[inside])]
+        ).dictionary_encode()
+        distinct = byte_strings(words.dictionary) if len(words) else []
+        self._learn([w for w in distinct if w not in self.known])
+        numbers = np.array([self.known[w] for w in distinct], np.int64)[words.indices.to_numpy()]
+        sizes = self.sizes[numbers]
+        ids = self.ids[ranges(self.starts[numbers], sizes)]
+        closes = np.append(0, np.cumsum(sizes))[np.searchsorted(starts, offsets)]
+        return np.insert(ids, closes[1:], end_id), np.diff(closes) + 1
+
+    def _learn(self, new: list[bytes]) -> None:
+        found = [e.ids for e in self.model.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
+        sizes = np.array([len(ids) for ids in found], np.int64)
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.append(self.sizes, sizes)
+        self.ids = np.append(self.ids, np.fromiter((i for ids in found for i in ids), self.type, int(sizes.sum())))
 
 
 @lru_cache(maxsize=2)
@@ -86,7 +106,6 @@ def write_token_files(docs: DataFrame, path: str, end_id: int, root: str, length
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(path)
-        end = np.array([end_id], tokenizer.type).tobytes()
         schema = sequence_schema(tokenizer.type, length)
         full = BATCH_SEQUENCES * length
         store, folder = pafs.FileSystem.from_uri(root)
@@ -101,16 +120,15 @@ def write_token_files(docs: DataFrame, path: str, end_id: int, root: str, length
             pa.ipc.new_stream(b, DOCUMENT_SCHEMA) as documents,
         ):
             for batch in batches:
-                for first in range(0, batch.num_rows, PART_ROWS):
-                    rows = batch.slice(first, PART_ROWS)
-                    ids = [i + end for i in tokenizer.encode(rows.column("text").to_pylist())]
-                    sizes = np.array([len(i) for i in ids], np.int64) // tokenizer.type.itemsize
+                for first, last, data, offsets in text_chunks(batch.column("text")):
+                    ids, sizes = tokenizer.encode(data, offsets, end_id)
                     starts = total + np.cumsum(sizes) - sizes
-                    total += int(sizes.sum())
+                    total += len(ids)
+                    doc_ids = batch.column("doc_id").slice(first, last - first)
                     documents.write_batch(
-                        pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(starts), pa.array(sizes)], schema=DOCUMENT_SCHEMA)
+                        pa.RecordBatch.from_arrays([doc_ids, pa.array(starts), pa.array(sizes)], schema=DOCUMENT_SCHEMA)
                     )
-                    waiting = np.concatenate([waiting, np.frombuffer(b"".join(ids), tokenizer.type)])
+                    waiting = np.concatenate([waiting, ids])
                     while len(waiting) >= full:
                         sequences.write_batch(_sequences(waiting[:full], length, schema))
                         waiting = waiting[full:]
@@ -135,6 +153,24 @@ def open_stream(root: str, name: str) -> pa.RecordBatchStreamReader:
     return pa.ipc.open_stream(pa.memory_map(place) if isinstance(store, pafs.LocalFileSystem) else store.open_input_file(place))
 
 
+class Sequences:
+    """The equal-length sequences of one token file, each a view of the mapped file."""
+
+    def __init__(self, root: str, name: str):
+        self.batches = list(open_stream(root, name))
+
+    def __len__(self) -> int:
+        return sum(b.num_rows for b in self.batches)
+
+    def __getitem__(self, i: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """Ids and mask of sequence i."""
+        if not 0 <= i < len(self):
+            raise IndexError(i)
+        ids, mask = self.batches[i // BATCH_SEQUENCES].columns
+        length, row = ids.type.list_size, i % BATCH_SEQUENCES
+        return ids.values.slice(row * length, length).to_numpy(), mask.values.slice(row * length, length)
+
+
 def read_token_files(files: DataFrame, root: str) -> DataFrame:
     """Every document of the listed files: doc_id, start (ids of all documents
     before it), n_tokens and ids (binary, little-endian unsigned 32-bit integers)."""

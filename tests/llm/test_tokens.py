@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -52,6 +53,19 @@ def test_files_hold_all_documents_in_order(spark, docs, scratch_dir):
     assert batches[0].column("ids").type.list_size == 64
 
 
+def test_a_sequence_lies_in_the_mapped_file(spark, docs, scratch_dir):
+    root = f"file://{scratch_dir}/sequence_views"
+    files = token_files.write_token_files(docs.repartition(2), vocabulary(WORD_BPE), 2, root, length=8)
+    file = max(files.collect(), key=lambda f: f.n_tokens)
+    before = pa.total_allocated_bytes()
+    sequences = token_files.Sequences(root, file.sequences)
+    views = [sequences[i] for i in range(len(sequences))]
+    assert len(sequences) > token_files.BATCH_SEQUENCES and pa.total_allocated_bytes() == before
+    assert not any(ids.flags.owndata or ids.flags.writeable for ids, _ in views)
+    assert sum(mask.true_count for _, mask in views) == file.n_tokens
+    assert views[-1][0].shape == (8,)
+
+
 def test_counts_equal_the_best_of_all_segmentations(docs):
     pieces = {"▁": -3.0, "▁a": -2.0, "a": -2.5, "b": -2.0, "ab": -3.5, "▁ab": -5.0, "ba": -2.2, "bab": -4.0}
     counter = token_counts.UnigramCounter(pieces, -9.0)
