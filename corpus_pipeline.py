@@ -26,7 +26,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Texts with four fifths of their passages in common are near duplicates.  Rows without a doc_id stay."""
     copies = near_dedup.near_duplicates(docs, percent=80).where("NOT kept").select("doc_id")
-    kept = docs.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    kept = docs.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
+    # Rows that repeat a doc_id were judged by the text that sorts first, so that row stays.
+    first = F.min_by(F.struct(*docs.columns), F.struct(F.col("text").isNull(), "text"))
+    kept = kept.groupBy("doc_id").agg(first.alias("row")).select("row.*")
     return kept.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
@@ -40,7 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
         "doc_id", F.col("kept_text").alias("text"), F.length("kept_text").cast("long").alias("n_chars")
     )
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    facts = known.groupBy("doc_id").agg(*[F.min(c).alias(c) for c in others], F.count("*").alias("_rows")).drop("_rows")
+    facts = known.groupBy("doc_id").agg(*[F.min(c).alias(c) for c in others]) if others else known.select("doc_id").distinct()
     return texts.join(facts, "doc_id").select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
