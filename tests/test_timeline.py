@@ -48,3 +48,12 @@ def test_forecasts_as_they_stood(spark):
             want = (row.status, row.pred) if row else ("no_data", None)
             assert got[request.request_id][f"status_{suffix}"] == want[0]
             assert got[request.request_id][f"pred_{suffix}"] == (want[1] and pytest.approx(want[1], rel=1e-9))
+
+
+def test_months_equal_single_moments(spark):
+    folder = data_dir("sf0.001")
+    months = change_jobs.monthly_summary_snapshots(spark, folder).cache()
+    for month, end in ((1, datetime(2025, 1, 31, 23, 59, 59, 999999)), (9, datetime(2025, 9, 30, 23, 59, 59, 999999))):
+        got = months.where(F.col("month") == month).drop("month").toPandas()
+        ok, message = same_rows(got, change_jobs.summary_as_of_time(spark, folder, end).toPandas())
+        assert ok, message
