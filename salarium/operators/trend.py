@@ -302,3 +302,21 @@ def status_counts(fitted: DataFrame) -> DataFrame:
     return fitted.groupBy("status", F.when(F.col("status") == "ok", F.col("fit_rank")).cast("int").alias("fit_rank")).agg(
         F.count(F.lit(1)).alias("n_series")
     )
+
+
+def refit(summary: DataFrame, touched: DataFrame) -> DataFrame:
+    """The models of the touched series only, from the summary as it is now.
+
+    A series has a row per year, so fitting it again costs little and is exact,
+    which adding to and subtracting from stored sums of logarithms would not be.
+    """
+    return model_table(fit_series(summary.join(touched.select(*SERIES_KEY), SERIES_KEY, "left_semi")))
+
+
+def model_changes(touched: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each touched series with its model in both tables, null where a table lacks it."""
+    values = ["status", "s0", "a", "b"]
+    out = touched
+    for models, suffix in ((before, "before"), (after, "after")):
+        out = out.join(models.select(*SERIES_KEY, *[F.col(c).alias(f"{c}_{suffix}") for c in values]), SERIES_KEY, "left")
+    return out

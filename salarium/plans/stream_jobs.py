@@ -7,10 +7,18 @@ stream until no input is left and returns a table of the last snapshot.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salarium.schema import LEVEL_FEED, SALARY_FEED
+from salarium.schema import LEVEL_FEED, SALARY_COLUMNS, SALARY_FEED
 from salarium.sources.tables import is_folder, new_run_dir, table_path
-from salarium.streaming.change_stream import ChangeStreamPaths, current_table, run_change_stream
+from salarium.streaming.change_stream import (
+    ChangeStreamPaths,
+    compact,
+    current_table,
+    latest_complete,
+    load_snapshot,
+    run_change_stream,
+)
 
 
 def _feed(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
@@ -56,3 +64,20 @@ def salary_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salaries table maintained from the streamed change feeds."""
     paths = _run(spark, data_dir, "salary_snapshot_stream", with_models=False)
     return current_table(spark, paths, "salaries")
+
+
+def stored_bases(spark: SparkSession, paths: ChangeStreamPaths) -> DataFrame:
+    """Every row of the two base tables that the newest snapshot rests on."""
+    snap = load_snapshot(spark, paths, latest_complete(spark, paths.state_dir))
+    sal = snap.salaries.base.select(F.lit("salaries").alias("table_name"), *SALARY_COLUMNS)
+    lvl = snap.levels.base.select(F.lit("experience_levels").alias("table_name"), "id", "level")
+    return sal.unionByName(lvl, allowMissingColumns=True)
+
+
+def snapshot_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both feeds in, then merge the overlays that outgrew their bases; the bases after it."""
+    run_dir = new_run_dir(spark, "snapshot_compaction")
+    paths = _paths(spark, data_dir, run_dir)
+    run_change_stream(spark, paths, f"{run_dir}/checkpoint", compact_every=None)
+    compact(spark, paths)
+    return stored_bases(spark, paths)

@@ -8,11 +8,14 @@ the Parquet scans.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from salarium.operators import maintenance as M
 from salarium.operators import summary as S
 from salarium.operators import trend as TR
 from salarium.plans.summary_jobs import LEVEL_SUMMARY_SQL
-from salarium.sources.tables import read_table
+from salarium.schema import LEVEL_FEED, SALARY_FEED, SERIES_KEY
+from salarium.sources.tables import new_run_dir, read_table, write_table
 
 # The series the single-series forecast looks at when none is named.
 DEFAULT_SERIES = ("Data Analyst", "IN", "EN")
@@ -87,6 +90,48 @@ def series_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.status_counts(TR.fit_series(_summary(spark, data_dir)))
 
 
+def refresh_models(
+    spark: SparkSession,
+    salaries: DataFrame,
+    levels: DataFrame,
+    versions: M.Versions,
+    stored_state: DataFrame,
+    stored_models: DataFrame,
+    out_dir: str,
+) -> dict[str, DataFrame]:
+    """Bring stored summary state and models up to date after a batch of changes.
+
+    Only series with a changed summary group are fitted again.  The new model table
+    takes the others over as they are and drops series that left the summary.
+    Returns the written state, models and changes (the touched series' models before
+    and after).
+    """
+    state = write_table(M.patched_state(salaries, levels, versions, stored_state), f"{out_dir}/summary_state")
+    log = M.summary_change_log(state)
+    touched = write_table(log.groupBy(*SERIES_KEY).agg(F.count("*").alias("n_groups")), f"{out_dir}/touched")
+    refitted = write_table(TR.refit(S.state_to_summary(state), touched), f"{out_dir}/refitted")
+    untouched = stored_models.join(touched, SERIES_KEY, "left_anti")
+    return {
+        "state": state,
+        "models": write_table(untouched.unionByName(refitted), f"{out_dir}/models"),
+        "changes": TR.model_changes(touched, stored_models, refitted),
+    }
+
+
+def series_model_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The models that both change feeds touch, before and after, with the stored models brought up to date."""
+    run_dir = new_run_dir(spark, "series_model_changes")
+    salaries, levels = read_table(spark, data_dir, "salaries"), read_table(spark, data_dir, "experience_levels")
+    state = write_table(S.level_summary_state(salaries, levels), f"{run_dir}/before/summary_state")
+    models = write_table(TR.model_table(TR.fit_series(S.state_to_summary(state))), f"{run_dir}/before/models")
+    versions = M.versions_from_feeds(*[read_table(spark, data_dir, feed) for feed in (SALARY_FEED, LEVEL_FEED)])
+    versions = M.Versions(
+        write_table(versions.salaries, f"{run_dir}/salary_versions"),
+        write_table(versions.levels, f"{run_dir}/level_versions"),
+    )
+    return refresh_models(spark, salaries, levels, versions, state, models, f"{run_dir}/after")["changes"]
+
+
 # Reference SQL (DuckDB) of the per-series fit over the level summary.
 _FIT_SQL = f"""
 g AS ({LEVEL_SUMMARY_SQL}),

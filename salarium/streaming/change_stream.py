@@ -18,8 +18,10 @@ the last compacted snapshot) plus an overlay holding, per id changed since
 that base, its latest applied change (so also its applied seq).  A batch
 rewrites only the overlays, whose size follows the ids changed since the base,
 not the tables; every `compact_every`-th batch writes the tables and the
-applied seqs in full and starts a new, empty overlay.  The summary is
-maintained from the exact state, looking up only the changed ids' old rows.
+applied seqs in full and starts a new, empty overlay.  `compact` does so on
+demand between runs, for each table whose overlay has outgrown a share of its
+base.  The summary is maintained from the exact state, looking up only the
+changed ids' old rows.
 
 A batch only reads its predecessor and overwrites its own folder, so replaying
 it after a failure writes the same snapshot.  Spark's checkpoint records which
@@ -29,7 +31,7 @@ Readers take the newest snapshot whose summary finished writing.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,11 +50,14 @@ SALARY_OVERLAY_SCHEMA = ", ".join(
     ["id bigint", "seq bigint", "op string"] + [f"{c} {t}" for c, t in SALARY_COLUMN_TYPES.items() if c != "id"]
 )
 LEVEL_OVERLAY_SCHEMA = "id bigint, seq bigint, op string, level string"
-APPLIED_SCHEMA = "feed string, id bigint, seq bigint"
+APPLIED_SCHEMA = "id bigint, seq bigint"
+FOLDERS_SCHEMA = "table_name string, base string, overlay string"
 # Spark skips files much older than the newest one it has seen; a late delivery may be any age.
 ANY_AGE = "36500d"
 # Batches between full rewrites of the table snapshots.
 DEFAULT_COMPACT_EVERY = 16
+# Overlay entries per base row from which `compact` writes a new base.
+DEFAULT_SHARE = 0.05
 
 
 @dataclass
@@ -127,68 +132,76 @@ def _batch_ids(spark: SparkSession, state_dir: str) -> list[int]:
 
 
 @dataclass
-class Snapshot:
-    """Tables and state as of one batch: bases plus overlays of changed ids."""
+class StoredTable:
+    """One table as of a batch: a base, the seqs applied in it and an overlay of later changes.
 
-    base_batch: int | None
-    salaries_base: DataFrame
-    levels_base: DataFrame
-    salaries_overlay: DataFrame
-    levels_overlay: DataFrame
-    summary_state: DataFrame | None
-    applied_base: DataFrame
+    The folders lie in the state folder; no base folder means the initial table,
+    no overlay folder an empty overlay.
+    """
 
-    def salaries(self) -> DataFrame:
-        return C.apply_winners(self.salaries_base, self.salaries_overlay, SALARY_COLUMNS)
+    base_folder: str | None
+    overlay_folder: str | None
+    base: DataFrame
+    applied_base: DataFrame
+    overlay: DataFrame
 
-    def levels(self) -> DataFrame:
-        return C.apply_winners(self.levels_base, self.levels_overlay, ["id", "level"])
+    def rows(self) -> DataFrame:
+        columns = [c for c in self.overlay.columns if c not in ("seq", "op")]
+        return C.apply_winners(self.base, self.overlay, columns)
 
     def applied(self) -> DataFrame:
-        """Applied seqs per feed and id: the base's, then the overlays' (which
-        hold the latest applied change of every id changed since the base)."""
-        sal = self.salaries_overlay.select(F.lit(SALARY_FEED).alias("feed"), "id", "seq")
-        lvl = self.levels_overlay.select(F.lit(LEVEL_FEED).alias("feed"), "id", "seq")
-        return self.applied_base.unionByName(sal).unionByName(lvl)
+        """Applied seqs per id: the base's, then the overlay's (which holds the
+        latest applied change of every id changed since the base)."""
+        return self.applied_base.unionByName(self.overlay.select("id", "seq"))
+
+    def write_base(self, path: str) -> None:
+        """Write the table as it reads now, and its applied seqs, as a new base."""
+        write_table(self.rows(), f"{path}/rows")
+        write_table(self.applied().groupBy("id").agg(F.max("seq").alias("seq")), f"{path}/applied")
+
+
+@dataclass
+class Snapshot:
+    """Tables and summary state as of one batch."""
+
+    salaries: StoredTable
+    levels: StoredTable
+    summary_state: DataFrame | None
 
 
 def load_snapshot(spark: SparkSession, paths: ChangeStreamPaths, batch_id: int | None) -> Snapshot:
     """The snapshot written by `batch_id`, or the initial tables for None."""
-    if batch_id is None:
-        return Snapshot(
-            None,
-            spark.read.parquet(paths.salaries),
-            spark.read.parquet(paths.levels),
-            spark.createDataFrame([], SALARY_OVERLAY_SCHEMA),
-            spark.createDataFrame([], LEVEL_OVERLAY_SCHEMA),
-            None,
-            spark.createDataFrame([], APPLIED_SCHEMA),
+    folders, state = {}, None
+    if batch_id is not None:
+        p = batch_dir(paths.state_dir, batch_id)
+        compacted = path_exists(spark, f"{p}/compacted/folders/_SUCCESS")
+        rows = spark.read.parquet(f"{p}/compacted/folders" if compacted else f"{p}/folders").collect()
+        folders = {r.table_name: (r.base, r.overlay) for r in rows}
+        state = spark.read.parquet(f"{p}/summary_state")
+
+    def stored(name: str, initial: str, overlay_schema: str) -> StoredTable:
+        base, overlay = folders.get(name, (None, None))
+        root = paths.state_dir
+        return StoredTable(
+            base,
+            overlay,
+            spark.read.parquet(f"{root}/{base}/rows" if base else initial),
+            spark.read.parquet(f"{root}/{base}/applied") if base else spark.createDataFrame([], APPLIED_SCHEMA),
+            spark.read.parquet(f"{root}/{overlay}") if overlay else spark.createDataFrame([], overlay_schema),
         )
-    p = batch_dir(paths.state_dir, batch_id)
-    base_batch = spark.read.parquet(f"{p}/base").first()["base_batch"]
-    if base_batch is None:
-        sal_base, lvl_base = spark.read.parquet(paths.salaries), spark.read.parquet(paths.levels)
-        applied_base = spark.createDataFrame([], APPLIED_SCHEMA)
-    else:
-        b = batch_dir(paths.state_dir, base_batch)
-        sal_base, lvl_base = spark.read.parquet(f"{b}/salaries"), spark.read.parquet(f"{b}/experience_levels")
-        applied_base = spark.read.parquet(f"{b}/applied")
+
     return Snapshot(
-        base_batch,
-        sal_base,
-        lvl_base,
-        spark.read.parquet(f"{p}/salaries_overlay"),
-        spark.read.parquet(f"{p}/levels_overlay"),
-        spark.read.parquet(f"{p}/summary_state"),
-        applied_base,
+        stored("salaries", paths.salaries, SALARY_OVERLAY_SCHEMA),
+        stored("experience_levels", paths.levels, LEVEL_OVERLAY_SCHEMA),
+        state,
     )
 
 
-def _overlay(previous: DataFrame, winners: DataFrame, columns: list[str]) -> DataFrame:
+def _overlay(previous: DataFrame, winners: DataFrame) -> DataFrame:
     """Latest applied change per id since the base: this batch's fresh winners
     replace the earlier entries of their ids."""
     kept = previous.join(winners.select("id"), "id", "left_anti")
-    return kept.select(*columns).unionByName(winners.select(*columns))
+    return kept.select(*previous.columns).unionByName(winners.select(*previous.columns))
 
 
 def process_batch(
@@ -197,7 +210,7 @@ def process_batch(
     batch_id: int,
     paths: ChangeStreamPaths,
     with_models: bool = False,
-    compact_every: int = DEFAULT_COMPACT_EVERY,
+    compact_every: int | None = DEFAULT_COMPACT_EVERY,
 ) -> None:
     """Apply one micro-batch of the combined stream; safe to replay."""
     out_dir = batch_dir(paths.state_dir, batch_id)
@@ -208,38 +221,57 @@ def process_batch(
     lvl_c = rows.where(F.col("feed") == LEVEL_FEED).select("seq", "op", "changed_at", "id", "level")
     write_table(quarantine(sal_c, lvl_c), f"{out_dir}/quarantine")
 
-    applied = prev.applied()
-    sal_w = _fresh(C.latest_changes(sal_c, SALARY_PAYLOAD), applied, SALARY_FEED)
-    lvl_w = _fresh(C.latest_changes(lvl_c, ["level"]), applied, LEVEL_FEED)
+    sal_w = _fresh(C.latest_changes(sal_c, SALARY_PAYLOAD), prev.salaries.applied())
+    lvl_w = _fresh(C.latest_changes(lvl_c, ["level"]), prev.levels.applied())
     sal_w = write_table(sal_w, f"{out_dir}/salary_winners")
     lvl_w = write_table(lvl_w, f"{out_dir}/level_winners")
 
-    sal_cols = [f.name for f in prev.salaries_overlay.schema.fields]
-    lvl_cols = [f.name for f in prev.levels_overlay.schema.fields]
-    sal_overlay = _overlay(prev.salaries_overlay, sal_w, sal_cols)
-    lvl_overlay = _overlay(prev.levels_overlay, lvl_w, lvl_cols)
-    if (batch_id + 1) % compact_every == 0:
-        now = Snapshot(None, prev.salaries_base, prev.levels_base, sal_overlay, lvl_overlay, None, prev.applied_base)
-        write_table(now.salaries(), f"{out_dir}/salaries")
-        write_table(now.levels(), f"{out_dir}/experience_levels")
-        write_table(now.applied().groupBy("feed", "id").agg(F.max("seq").alias("seq")), f"{out_dir}/applied")
-        sal_overlay = spark.createDataFrame([], prev.salaries_overlay.schema)
-        lvl_overlay = spark.createDataFrame([], prev.levels_overlay.schema)
-        base_batch = batch_id
-    else:
-        base_batch = prev.base_batch
-    write_table(sal_overlay, f"{out_dir}/salaries_overlay")
-    write_table(lvl_overlay, f"{out_dir}/levels_overlay")
-    write_table(spark.createDataFrame([(base_batch,)], "base_batch bigint"), f"{out_dir}/base")
-
-    out = write_winner_summary(spark, prev.salaries(), prev.levels(), sal_w, lvl_w, out_dir, prev.summary_state)
+    folders = []
+    for name, table, winners in (("salaries", prev.salaries, sal_w), ("experience_levels", prev.levels, lvl_w)):
+        now = replace(table, overlay=_overlay(table.overlay, winners))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            now.write_base(f"{out_dir}/{name}")
+            folders.append((name, f"batch={batch_id}/{name}", None))
+        else:
+            write_table(now.overlay, f"{out_dir}/{name}_overlay")
+            folders.append((name, table.base_folder, f"batch={batch_id}/{name}_overlay"))
+    write_table(spark.createDataFrame(folders, FOLDERS_SCHEMA), f"{out_dir}/folders")
+
+    out = write_winner_summary(spark, prev.salaries.rows(), prev.levels.rows(), sal_w, lvl_w, out_dir, prev.summary_state)
     if with_models:
         write_table(TR.model_table(TR.fit_series(out["summary"])), f"{out_dir}/models")
 
 
-def _fresh(winners: DataFrame, applied: DataFrame, feed: str) -> DataFrame:
+def compact(spark: SparkSession, paths: ChangeStreamPaths, share: float = DEFAULT_SHARE) -> list[str]:
+    """Merge overlays into new bases, and return the names of the tables compacted.
+
+    A table is compacted when its overlay has more entries than `share` times the
+    rows of its base.  Run it while the stream stands still; the next batch goes on
+    from the new bases.  The newest snapshot changes over when the list of its
+    folders is written, last, so a run that fails leaves it as it was.  Tables read
+    the same before and after, and the summary is not touched.
+    """
+    latest = latest_complete(spark, paths.state_dir)
+    if latest is None:
+        return []
+    snap = load_snapshot(spark, paths, latest)
+    folders, done = [], []
+    for name, table in (("salaries", snap.salaries), ("experience_levels", snap.levels)):
+        if table.overlay.count() > share * table.base.count():
+            base = f"batch={latest}/compacted/{name}"
+            table.write_base(f"{paths.state_dir}/{base}")
+            folders.append((name, base, None))
+            done.append(name)
+        else:
+            folders.append((name, table.base_folder, table.overlay_folder))
+    if done:
+        write_table(spark.createDataFrame(folders, FOLDERS_SCHEMA), f"{batch_dir(paths.state_dir, latest)}/compacted/folders")
+    return done
+
+
+def _fresh(winners: DataFrame, applied: DataFrame) -> DataFrame:
     """Winners whose seq is above the seq already applied for their id."""
-    done = applied.where(F.col("feed") == feed).select("id", F.col("seq").alias("applied_seq"))
+    done = applied.select("id", F.col("seq").alias("applied_seq"))
     return winners.join(
         done, (winners["id"] == done["id"]) & (done["applied_seq"] >= winners["seq"]), "left_anti"
     )
@@ -251,7 +283,7 @@ def run_change_stream(
     checkpoint: str,
     with_models: bool = False,
     max_files: int | None = None,
-    compact_every: int = DEFAULT_COMPACT_EVERY,
+    compact_every: int | None = DEFAULT_COMPACT_EVERY,
 ) -> None:
     """Process every change file available now, then stop.
 
@@ -275,7 +307,7 @@ def current_table(spark: SparkSession, paths: ChangeStreamPaths, name: str) -> D
     latest = latest_complete(spark, paths.state_dir, marker=marker)
     if name in ("salaries", "experience_levels"):
         snap = load_snapshot(spark, paths, latest)
-        return snap.salaries() if name == "salaries" else snap.levels()
+        return snap.salaries.rows() if name == "salaries" else snap.levels.rows()
     if latest is None:
         raise FileNotFoundError(f"no complete snapshot of {name} under {paths.state_dir}")
     return spark.read.parquet(f"{batch_dir(paths.state_dir, latest)}/{name}")

@@ -83,7 +83,8 @@ def test_change_stream_over_arrivals_and_restarts(spark, scratch_dir):
     lvl_want = change_jobs.levels_merge(spark, folder).toPandas()
     assert same_rows(CS.current_table(spark, paths, "experience_levels").toPandas(), lvl_want)[0]
     assert latest >= 2
-    assert CS.load_snapshot(spark, paths, latest).base_batch == 1
+    snap = CS.load_snapshot(spark, paths, latest)
+    assert (snap.salaries.base_folder, snap.levels.base_folder) == ("batch=1/salaries", "batch=1/experience_levels")
 
 
 @pytest.mark.parametrize("compact_every", [1, 16])
