@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from math import comb
 
 import numpy as np
@@ -170,3 +171,50 @@ def test_distinct_words():
 def test_cut_with_fewest_errors():
     assert toxicity.best_cut([(0, 0, 5), (2, 1, 3), (10, 4, 0)]) == 6
     assert toxicity.best_cut([(0, 0, 5)]) == 0.0
+
+
+def _raked(cells: dict[tuple, int], targets: list[dict], keep: float) -> dict[tuple, float]:
+    """Plain iterative proportional fitting with weights held to the tokens there are."""
+    total, weights = sum(cells.values()), {c: n * keep for c, n in cells.items()}
+    for _ in range(3000):
+        for i, target in enumerate(targets):
+            now = {v: sum(w for c, w in weights.items() if c[i] == v) for v in {c[i] for c in cells}}
+            weights = {c: w * keep * total * target.get(c[i], 0) / now[c[i]] if now[c[i]] else 0.0 for c, w in weights.items()}
+        weights = {c: min(w, cells[c]) for c, w in weights.items()}
+    return weights
+
+
+@pytest.mark.parametrize("scarce", [False, True])
+def test_mixture_equals_plain_fitting(spark, scarce):
+    """With scarce topic b there are too few tokens for its target, which the gap tells."""
+    rng = random.Random(6)
+    cells = {(s, lang, t): rng.randint(200, 900) for s in "xyz" for lang in ("en", "de") for t in "ab"}
+    if scarce:
+        cells = {c: n // 40 if c[2] == "b" else n for c, n in cells.items()}
+    targets = [{"x": 0.5, "y": 0.3, "z": 0.2}, {"en": 0.6, "de": 0.4}, {"a": 0.7, "b": 0.3}]
+    rows = [(10 * i + k, *c, n // 2 + k * (n % 2)) for i, (c, n) in enumerate(cells.items()) for k in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, topic string, n_tokens long")
+    shares = {m: spark.createDataFrame(list(t.items()), f"{m} string, share double") for m, t in zip(mixing.MARGINS, targets)}
+    got = mixing.mix_sources(docs, shares, keep=0.4).collect()
+    want, aim = _raked(cells, targets, 0.4), 0.4 * sum(cells.values())
+    for r in got:
+        cell = (r.source, r.lang, r.topic)
+        assert r.probability == pytest.approx(want[cell] / cells[cell], abs=0.01)
+        reached = sum(w for c, w in want.items() if c[2] == r.topic) / aim
+        assert r.topic_gap == pytest.approx(reached - targets[2][r.topic], abs=2e-3)
+        assert (r.topic_gap < -0.1) == (scarce and r.topic == "b")
+
+
+def test_text_statistics_against_plain_counts(spark):
+    rng = random.Random(8)
+    texts = ["", None, "one", "a b c d e a b c d e", "x x x x x x x", "A|B\n\nA|B\n \t\nA|B\r\n", "É #$% \u00a0 w\u2003w"]
+    texts += ["".join(rng.choice(["a ", "b ", "C# ", "d\n", "e\t", "|", "\U0001f600 "]) for _ in range(rng.randrange(5, 300))) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in quality_rules.text_statistics(docs).collect():
+        text = texts[r.doc_id] or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+        covered = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(5)}
+        want = (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(covered))
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == want, text
