@@ -38,7 +38,7 @@ def test_refreshed_models_equal_a_full_refit(spark, sf):
     assert ok, message
 
 
-def test_stored_models_after_refresh(spark, tmp_path, monkeypatch):
+def test_stored_models_after_refresh(spark, monkeypatch):
     written = {}
     refresh = trend_jobs.refresh_models
     monkeypatch.setattr(trend_jobs, "refresh_models", lambda *args: written.setdefault("out", refresh(*args)))
