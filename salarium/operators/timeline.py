@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salarium.functions.columns import no_null
 from salarium.operators.changes import is_valid_change
-from salarium.operators.scans import carry_last, carry_max, running_sum
+from salarium.operators.scans import carry_last, carry_max, crowded, running_sum
 from salarium.operators.summary import exact_sum, level_summary_state, mean_column, state_to_summary
 from salarium.operators.trend import fit_series
 from salarium.schema import COHORT_KEY, GROUP_KEY, SERIES_KEY
@@ -34,12 +34,12 @@ def micros(column: str) -> Column:
     return F.unix_micros(F.col(column).cast("timestamp"))
 
 
-def _versions(changes: DataFrame, image: Column, name: str) -> DataFrame:
+def _versions(changes: DataFrame, image: Column, name: str, blocks: bool) -> DataFrame:
     """When each id's winning change changes: id, at and the winner's image (empty after a delete)."""
     wins = changes.where(is_valid_change()).groupBy("id", micros("changed_at").alias("at")).agg(
         F.max_by(F.struct("seq", F.when(F.col("op") != "D", image).alias("image")), "seq").alias("w")
     )
-    wins = carry_max(wins, ["id"], "at", "best", F.col("w.seq"), DAY)
+    wins = carry_max(wins, ["id"], "at", "best", F.col("w.seq"), DAY, blocks)
     wins = wins.where(F.col("best").isNull() | (F.col("w.seq") > F.col("best")))
     return wins.select("id", "at", F.coalesce("w.image", F.array()).alias(name))
 
@@ -61,16 +61,17 @@ def group_events(salaries: DataFrame, levels: DataFrame, salary_changes: DataFra
     """What happens to each group when: the group key, at and the differences of the state.
 
     The initial state of every group is its event at INITIAL."""
+    blocks = crowded(salary_changes.select("id").unionByName(level_changes.select("id")), ["id"])
     paid = F.col("salary_in_usd")
     image = F.array(F.struct(*COHORT_KEY, paid, paid.isNotNull().cast("bigint"), F.lit(1))).cast(SALARIES)
-    sal = _versions(salary_changes, image, "salaries").withColumn("levels", F.lit(None).cast(LEVELS))
-    lvl = _versions(level_changes, F.array(F.struct("level", F.lit(1))).cast(LEVELS), "levels")
+    sal = _versions(salary_changes, image, "salaries", blocks).withColumn("levels", F.lit(None).cast(LEVELS))
+    lvl = _versions(level_changes, F.array(F.struct("level", F.lit(1))).cast(LEVELS), "levels", blocks)
     lvl = lvl.withColumn("salaries", F.lit(None).cast(SALARIES))
     versions = sal.unionByName(lvl).groupBy("id", "at").agg(
         F.first("salaries", ignorenulls=True).alias("salaries"), F.first("levels", ignorenulls=True).alias("levels")
     )
     rows = versions.unionByName(_initial_images(salaries, levels, versions.select("id").distinct()))
-    rows = carry_last(rows, ["id"], "at", {"old_salaries": F.col("salaries"), "old_levels": F.col("levels")}, DAY)
+    rows = carry_last(rows, ["id"], "at", {"old_salaries": F.col("salaries"), "old_levels": F.col("levels")}, DAY, blocks)
     rows = rows.where(F.col("at") > INITIAL)
     images = F.array(
         F.struct(F.lit(1).alias("sign"), F.coalesce("salaries", "old_salaries").alias("s"), F.coalesce("levels", "old_levels").alias("l")),
@@ -89,9 +90,9 @@ def group_events(salaries: DataFrame, levels: DataFrame, salary_changes: DataFra
     return initial.unionByName(changed).select(*GROUP_KEY, "at", *kinds)
 
 
-def states(events: DataFrame) -> DataFrame:
+def states(events: DataFrame, blocks: bool = True) -> DataFrame:
     """The state of each group from each of its events on."""
-    summed = running_sum(events, GROUP_KEY, ["at"], {f"{c}_now": c for c in STATE}, DAY)
+    summed = running_sum(events, GROUP_KEY, ["at"], {f"{c}_now": c for c in STATE}, DAY, blocks)
     return summed.select(*GROUP_KEY, "at", *[F.col(f"{c}_now").alias(c) for c in STATE])
 
 
@@ -100,13 +101,14 @@ def summary_history(events: DataFrame) -> DataFrame:
 
     valid_from is null for means from before all changes, valid_to for those that still
     hold.  Means are compared as fractions, so only real differences end a span."""
-    rows = carry_last(states(events), GROUP_KEY, "at", {"last": F.struct(*STATE)}, DAY)
+    blocks = crowded(events, GROUP_KEY)
+    rows = carry_last(states(events, blocks), GROUP_KEY, "at", {"last": F.struct(*STATE)}, DAY, blocks)
     there, was = F.col("n_pairs") > 0, F.coalesce(F.col("last.n_pairs") > 0, F.lit(False))
     same = F.when(F.col("n_salaries") * F.col("last.n_salaries") == 0, F.col("n_salaries") == F.col("last.n_salaries")).otherwise(
         F.col("sum_salary") * F.col("last.n_salaries") == F.col("last.sum_salary") * F.col("n_salaries")
     )
     rows = rows.where((there != was) | (there & ~same)).withColumn("back", -F.col("at"))
-    rows = carry_last(rows, GROUP_KEY, "back", {"until": F.col("at")}, DAY)
+    rows = carry_last(rows, GROUP_KEY, "back", {"until": F.col("at")}, DAY, blocks)
     since = F.when(F.col("at") > INITIAL, F.col("at"))
     times = [F.timestamp_micros(c).cast("timestamp_ntz").alias(name) for c, name in ((since, "valid_from"), (F.col("until"), "valid_to"))]
     return rows.where("n_pairs > 0").select(*GROUP_KEY, *times, mean_column().alias("salary_in_usd"))

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from salarium.operators.scans import carry_last, running_sum
+from salarium.operators.scans import carry_last, carry_max, crowded, running_sum
 
 
 def _rows():
@@ -72,3 +72,17 @@ def test_quantiles_with_small_blocks_equal_nearest_rank(spark):
     for block in [1, 64, 1 << 16]:
         got = sorted(map(tuple, salary_quantiles_by_group(sal, lvl, block_size=block).collect()))
         assert got == want
+
+
+def test_one_window_where_no_key_is_crowded(spark):
+    """Without blocks the values are the same, and all scans of a key share one shuffle."""
+    df = spark.createDataFrame(_rows(), "k string, o long, v int, x int")
+    assert crowded(df, ["k"], 299) and not crowded(df, ["k"], 300)
+
+    def scanned(blocks):
+        rows = carry_last(df, ["k"], "o", {"prev": F.col("v")}, 64, blocks)
+        rows = carry_max(rows, ["k"], "o", "most", F.col("x"), 64, blocks)
+        return running_sum(rows, ["k"], ["o"], {"rs": "x"}, 64, blocks).select("k", "o", "prev", "most", "rs")
+
+    assert sorted(map(tuple, scanned(False).collect()), key=repr) == sorted(map(tuple, scanned(True).collect()), key=repr)
+    assert scanned(False)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
