@@ -165,9 +165,12 @@ def salary_id_conflicts(salaries: DataFrame) -> DataFrame:
     """Ids loaded more than once: row count, distinct versions and a conflict flag.
 
     Versions are counted by grouping on all columns first (nulls group
-    together), so no id's rows are ever gathered in one place.
+    together), so no id's rows are ever gathered in one place.  Most ids have one row:
+    they are found by their count alone, and tasks keep whole rows of the others only.
     """
-    versions = salaries.groupBy(*SALARY_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    repeated = salaries.groupBy("id").count().where("count > 1").select(F.col("id").alias("_id"))
+    rows = salaries.join(repeated, F.col("id").eqNullSafe(F.col("_id")), "left_semi")
+    versions = rows.groupBy(*SALARY_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return (
         versions.groupBy("id")
         .agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))

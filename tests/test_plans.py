@@ -6,7 +6,9 @@ from __future__ import annotations
 import pytest
 
 from helpers import data_dir
+from salarium.operators import summary
 from salarium.plans import change_jobs, lookup_jobs, summary_jobs, trend_jobs, upload_jobs
+from salarium.schema import SALARIES_SCHEMA, SALARY_COLUMNS
 
 LAZY_JOBS = [
     summary_jobs.salary_level_join,
@@ -58,3 +60,11 @@ def test_rebuilt_table_is_in_key_order(spark):
     keys = [(r.job_title, r.work_year, r.company_location, r.level) for r in rows]
     assert keys == sorted(keys)
     assert len(set(keys)) == len(keys)
+
+
+def test_whole_rows_are_compared_for_repeated_ids_only(spark):
+    one = dict.fromkeys(SALARY_COLUMNS)
+    rows = [one | {"id": i, "job_title": t} for i, t in [(1, "a"), (2, "a"), (2, "a"), (3, "a"), (3, None), (None, "a"), (None, "b")]]
+    found = summary.salary_id_conflicts(spark.createDataFrame([tuple(r.values()) for r in rows], SALARIES_SCHEMA))
+    assert {tuple(r) for r in found.collect()} == {(2, 2, 1, False), (3, 2, 2, True), (None, 2, 2, True)}
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
