@@ -12,8 +12,10 @@ half of it.  Two nodes are walked together:
 
 So a group of thousands of near copies costs a few node pairs.  Vectors are dealt to
 cells around a bounded sample of them (the top level), and each cell is cut into
-blocks of bounded size with a tree each.  Pairs of cells that their radii keep apart
-are never formed; a pair of blocks is one unit of work, whatever the size of the data.
+blocks of bounded size with a tree each.  Blocks are compared in teams: a task takes two
+teams and walks each block of one with each of the other, so a tree is sent once per
+team and not once per block.  Teams whose cells are all kept apart by their radii never
+meet, and a team has a bounded size, whatever the size of the data.
 
 Equal vectors are compared once, with their number as weight.  Null and zero vectors,
 vectors with null or non-finite components, and vectors of another length than most
@@ -36,11 +38,13 @@ from salarium.sources.tables import new_run_dir, write_table
 
 BLOCK_VECTORS = 4096
 MOST_CELLS = 1024
+# A tree is sent to about this many tasks, until teams reach their largest size.
+TEAMS = 16
+TEAM_BLOCKS = 16
 # Distances near zero are known to about 1e-8 in double precision.
 SLACK = 1e-7
 TILE = 1024
 PAIRS_AT_ONCE = 1 << 16
-PARTS = 1 << 20
 
 
 def distance_of(cosine: float) -> float:
@@ -53,13 +57,15 @@ def _distances(dots: np.ndarray) -> np.ndarray:
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors of one length as rows of doubles."""
+    """Vectors of one length as rows, in their own number type if numpy has it."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+    numbers = column.flatten().to_numpy(zero_copy_only=False)
+    return (numbers.astype(np.float64) if numbers.dtype == object else numbers).reshape(len(column), -1)
 
 
 def _units(vectors: np.ndarray) -> np.ndarray:
-    """Scale to length one; by the largest component first, so that no square overflows."""
+    """Scale to length one, as doubles; by the largest component first, so that no square overflows."""
+    vectors = vectors.astype(np.float64)
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -68,16 +74,20 @@ class CoverTree:
     """Vectors in tree order; a node is a run of them that begins with its centre.
 
     `lo`, `hi`: the run; `radius`: covering radius; `child`, `children`: first child and
-    their number, 0 for single vectors.  Node 0 is the root."""
+    their number, 0 for single vectors.  Node 0 is the root.  Trees are packed with the
+    vectors as given, which often take half the room of `units`."""
 
-    FIELDS = ("ids", "weights", "units", "lo", "hi", "radius", "child", "children")
+    FIELDS = ("ids", "weights", "vectors", "lo", "hi", "radius", "child", "children")
+    PLACES = ("lo", "hi", "child", "children")
 
     def __init__(self, **fields: np.ndarray):
         self.__dict__.update(fields)
+        self.units = _units(self.vectors)
         self.total = np.append(0, np.cumsum(self.weights))
 
     @classmethod
-    def build(cls, ids: np.ndarray, weights: np.ndarray, units: np.ndarray) -> CoverTree:
+    def build(cls, ids: np.ndarray, weights: np.ndarray, vectors: np.ndarray) -> CoverTree:
+        units = _units(vectors)
         members = [np.arange(len(ids))]
         lo, radius, child, children = [0], [], [], []
         node = 0
@@ -101,7 +111,7 @@ class CoverTree:
                 order[start] = own[0]
         lo = np.array(lo)
         return cls(
-            ids=ids[order], weights=weights[order], units=units[order], lo=lo, hi=lo + sizes,
+            ids=ids[order], weights=weights[order], vectors=vectors[order], lo=lo, hi=lo + sizes,
             radius=np.array(radius), child=np.array(child), children=np.array(children),
         )
 
@@ -140,13 +150,19 @@ class CoverTree:
 
     def pack(self) -> bytes:
         out = io.BytesIO()
-        np.savez(out, **{f: getattr(self, f) for f in self.FIELDS})
+        fields = {f: getattr(self, f) for f in self.FIELDS}
+        np.savez(out, **fields | {f: fields[f].astype(np.int32) for f in self.PLACES})
         return out.getvalue()
 
     @classmethod
     def unpack(cls, data: bytes) -> CoverTree:
         with np.load(io.BytesIO(data)) as fields:
-            return cls(**{f: fields[f] for f in cls.FIELDS})
+            return cls(**{f: fields[f].astype(np.int64) if f in cls.PLACES else fields[f] for f in cls.FIELDS})
+
+    def apart(self, other: CoverTree, distance: float) -> bool:
+        """Whether no vector here is within the distance of one there."""
+        between = float(_distances(self.units[0] @ other.units[0]))
+        return between > distance + self.radius[0] + other.radius[0] + SLACK
 
 
 def least_labels(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -276,15 +292,35 @@ def _nearest_cell(pivots: np.ndarray):
 
 
 def _plant(key: tuple, rows: pa.Table) -> pa.Table:
-    tree = CoverTree.build(rows["id"].to_numpy(), rows["weight"].to_numpy(), _units(_matrix(rows["embedding"])))
+    tree = CoverTree.build(rows["id"].to_numpy(), rows["weight"].to_numpy(), _matrix(rows["embedding"]))
     return pa.table({"block": [key[0].as_py()], "tree": [tree.pack()]})
 
 
+def _together(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Results of several walks as one: each id once, with all its links and the smallest id it reaches."""
+    ids, links, least = (np.concatenate(column) for column in zip(*found))
+    every, place = np.unique(np.concatenate([ids, least]), return_inverse=True)
+    total = np.zeros(len(every), np.int64)
+    np.add.at(total, place[: len(ids)], links)
+    return every, total, every[least_labels(len(every), place[: len(ids)], place[len(ids) :])]
+
+
 def _compare(cosine: float):
     def run(key: tuple, rows: pa.Table) -> pa.Table:
-        trees = [CoverTree.unpack(t.as_py()) for t in rows["tree"]]
-        found = _Walk(trees[0], trees[-1], cosine).run()
-        return pa.table(dict(zip(("id", "links", "least"), map(pa.array, found))))
+        left, right = (k.as_py() for k in key)
+        teams = rows["team"].to_numpy()
+        sides = [[rows["tree"][int(i)] for i in np.flatnonzero(teams == team)] for team in (left, right)]
+        found = [(np.empty(0, np.int64),) * 3]
+        for i, packed in enumerate(sides[0]):
+            tree = CoverTree.unpack(packed.as_py())
+            if left == right:
+                found.append(_Walk(tree, tree, cosine).run())
+            for packed_other in sides[1][i + 1 if left == right else 0 :]:
+                other = CoverTree.unpack(packed_other.as_py())
+                if not tree.apart(other, distance_of(cosine)):
+                    found.append(_Walk(tree, other, cosine).run())
+            found = [_together(found)]
+        return pa.table(dict(zip(("id", "links", "least"), map(pa.array, found[0]))))
 
     return run
 
@@ -299,24 +335,19 @@ def _comparable(vectors: DataFrame) -> DataFrame:
     return sound.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight"))
 
 
-def _block_pairs(cells: DataFrame, pivots: np.ndarray, distance: float) -> tuple[DataFrame, int]:
-    """Pairs of blocks whose cells are within reach, and their number.  There are at most MOST_CELLS cells."""
-    spark = cells.sparkSession
-    rows = cells.collect()
-    far, parts = np.zeros(len(pivots)), np.zeros(len(pivots), np.int64)
-    for r in rows:
-        far[r["cell"]], parts[r["cell"]] = r["far"], -(-r["n"] // BLOCK_VECTORS)
+def _teams(far: np.ndarray, parts: np.ndarray, pivots: np.ndarray, distance: float) -> tuple[int, np.ndarray, np.ndarray]:
+    """Blocks per team, and the pairs of teams with cells within reach of each other.
+
+    `far` and `parts`: radius and number of blocks of each cell.  Blocks are numbered cell by
+    cell, and a team is a run of them."""
+    size = int(min(TEAM_BLOCKS, max(1, -(-parts.sum() // TEAMS))))
+    cell = np.repeat(np.arange(len(parts)), parts)
+    team = np.arange(len(cell)) // size
+    holds = np.zeros((len(parts), team[-1] + 1), np.float32)
+    holds[cell, team] = 1
     near = _distances(pivots @ pivots.T) <= distance + far[:, None] + far[None] + SLACK
-    a, b = np.nonzero(np.triu(near) & (parts[:, None] > 0) & (parts[None] > 0))
-    table = pa.table({"a": a, "b": b, "parts_a": parts[a], "parts_b": parts[b]})
-    block = "explode(transform(sequence(0, parts_{0} - 1), p -> {0} * {1} + p)) AS {2}"
-    pairs = (
-        spark.createDataFrame(table)
-        .selectExpr("b", "parts_b", block.format("a", PARTS, "left"))
-        .selectExpr("left", block.format("b", PARTS, "right"))
-        .where("left <= right")
-    )
-    return pairs, int((parts[a] * parts[b]).sum())
+    left, right = np.nonzero(np.triu(holds.T @ near.astype(np.float32) @ holds))
+    return size, left, right
 
 
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
@@ -342,13 +373,19 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame
     kind = classes.schema["embedding"].dataType.simpleString()
     dealt = classes.mapInArrow(_nearest_cell(pivots), f"embedding {kind}, id long, weight long, cell long, far double")
     dealt = write_table(dealt, f"{root}/cells")
-    cells = dealt.groupBy("cell").agg(F.count("*").alias("n"), F.max("far").alias("far"))
-    pairs, n_pairs = _block_pairs(cells, pivots, distance_of(cosine))
-    parts = F.ceil(F.col("n") / BLOCK_VECTORS)
-    blocks = dealt.join(F.broadcast(cells.select("cell", "n")), "cell").withColumn("block", F.col("cell") * PARTS + F.pmod(F.xxhash64("id"), parts))
+    far, parts = np.zeros(len(pivots)), np.zeros(len(pivots), np.int64)
+    for r in dealt.groupBy("cell").agg(F.count("*").alias("n"), F.max("far").alias("far")).collect():
+        far[r["cell"]], parts[r["cell"]] = r["far"], -(-r["n"] // BLOCK_VECTORS)
+    size, left, right = _teams(far, parts, pivots, distance_of(cosine))
+    cells = spark.createDataFrame(pa.table({"cell": np.arange(len(parts)), "parts": parts, "first": np.cumsum(parts) - parts}))
+    blocks = dealt.join(F.broadcast(cells), "cell").withColumn("block", F.col("first") + F.pmod(F.xxhash64("id"), "parts"))
+    # Few trees per file, as readers hold many rows at once.
+    blocks = blocks.select("block", "id", "weight", "embedding").repartition(-(-int(parts.sum()) // 4), "block")
     trees = write_table(blocks.groupBy("block").applyInArrow(_plant, "block long, tree binary"), f"{root}/trees")
-    sides = pairs.select("left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("block"))
-    met = sides.join(trees, "block").repartition(min(n_pairs, 10_000), "left", "right").groupBy("left", "right")
+    pairs = spark.createDataFrame(pa.table({"left": left, "right": right}))
+    sides = pairs.select("left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("team"))
+    met = trees.select(F.floor(F.col("block") / size).alias("team"), "tree").join(F.broadcast(sides), "team")
+    met = met.repartition(min(len(left), 10_000), "left", "right").groupBy("left", "right")
     links = write_table(met.applyInArrow(_compare(cosine), "id long, links long, least long"), f"{root}/links")
     reached = connected_components(links.select(F.col("id").alias("a"), F.col("least").alias("b")), f"{root}/components")
     found = classes.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(reached, "id", "left")

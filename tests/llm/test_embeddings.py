@@ -46,6 +46,30 @@ def test_links_equal_all_pairs(spark, monkeypatch, dimensions):
     assert found(near_duplicate_vectors(table(spark, vectors))) == all_pairs(vectors)
 
 
+def test_blocks_compared_in_teams(spark, monkeypatch):
+    """Many blocks in few teams, with equal and near vectors spread over all of them."""
+    monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 10)
+    monkeypatch.setattr(embedding_dedup, "TEAMS", 4)
+    rng = np.random.default_rng(8)
+    centre = rng.normal(size=6)
+    rows = [*rng.normal(size=(200, 6)), *(centre + 0.2 * rng.normal(size=(100, 6)))]
+    vectors = {int(i): r for i, r in zip(rng.permutation(len(rows)), rows)}
+    assert found(near_duplicate_vectors(table(spark, vectors))) == all_pairs(vectors)
+
+
+def test_trees_are_sent_to_a_bounded_number_of_tasks():
+    """However many blocks there are, until teams reach their largest size."""
+    pivots = np.eye(90)
+    parts = np.arange(90) % 5
+    size, left, right = embedding_dedup._teams(np.ones(90), parts, pivots, 0.4)
+    teams = -(-parts.sum() // size)
+    assert teams <= embedding_dedup.TEAMS
+    assert sorted(zip(left, right)) == [(a, b) for a in range(teams) for b in range(a, teams)]
+    # Cells that lie apart meet only where they share a team.
+    size, left, right = embedding_dedup._teams(np.zeros(90), np.full(90, 16), pivots, 0.4)
+    assert size == 16 and (left == right).all() and len(left) == 90
+
+
 def test_odd_vectors(spark):
     good = {1: [1, 0, 0], 2: [1, 0.1, 0], 3: [2, 0, 0], 4: [0, 0, 1], 5: [-1, 0, 0]}
     odd = {10: None, 11: [0, 0, 0], 12: [1, None, 0], 13: [float("nan"), 1, 0], 14: [float("inf"), 0, 0], 15: [1, 0], 16: []}
