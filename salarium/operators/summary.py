@@ -74,12 +74,15 @@ def pair_state(
     sides are first reduced to one row per `by` and distinct cohort or level,
     and the pairs are counted as products.  An id repeated on both sides then
     costs a row per distinct cohort and level, not one row per pair.  `extra`
-    columns (part of `by`) are kept in the group.
+    columns (part of `by`) are kept in the group.  Both sides are dealt by `by`, which
+    serves the reductions and the join, so each row is shuffled once.
     """
     by = by or ["id"]
     extra = extra or []
     sal = (
         salaries.where(no_null(COHORT_KEY))
+        .select(*by, *COHORT_KEY, "salary_in_usd")
+        .repartition(*by)
         .groupBy(*by, *COHORT_KEY)
         .agg(
             exact_sum("salary_in_usd").alias("s"),
@@ -87,7 +90,8 @@ def pair_state(
             F.count(F.lit(1)).alias("r"),
         )
     )
-    lvl = levels.where(F.col("level").isNotNull()).groupBy(*by, "level").agg(F.count(F.lit(1)).alias("m"))
+    lvl = levels.where(F.col("level").isNotNull()).select(*by, "level").repartition(*by)
+    lvl = lvl.groupBy(*by, "level").agg(F.count(F.lit(1)).alias("m"))
     return (
         sal.join(lvl, by, "inner")
         .groupBy(*extra, *GROUP_KEY)

@@ -99,6 +99,9 @@ def _write_summary(
         state = level_summary_state(spark.read.parquet(paths.salaries), levels)
     else:
         state = earlier.where(F.col("batch") == last)
+    # The levels of all ids in question are looked up once; the joins below read this small table.
+    ids = new.select("id").unionByName(gone.select("id"))
+    levels = write_table(levels.select("id", "level").join(ids, "id", "left_semi"), f"{paths.state_dir}/touched_levels/batch={batch_id}")
     parts = [state.select(*GROUP_KEY, *STATE), pair_state(new, _levels_of(new, levels)).select(*GROUP_KEY, *STATE)]
     less = pair_state(gone, _levels_of(gone, levels))
     parts.append(less.select(*GROUP_KEY, *[(-F.col(c)).alias(c) for c in STATE]))

@@ -9,6 +9,7 @@ from helpers import data_dir
 from salarium.operators import summary
 from salarium.plans import change_jobs, lookup_jobs, summary_jobs, trend_jobs, upload_jobs
 from salarium.schema import SALARIES_SCHEMA, SALARY_COLUMNS
+from salarium.sources.tables import read_table
 
 LAZY_JOBS = [
     summary_jobs.salary_level_join,
@@ -68,3 +69,14 @@ def test_whole_rows_are_compared_for_repeated_ids_only(spark):
     found = summary.salary_id_conflicts(spark.createDataFrame([tuple(r.values()) for r in rows], SALARIES_SCHEMA))
     assert {tuple(r) for r in found.collect()} == {(2, 2, 1, False), (3, 2, 2, True), (None, 2, 2, True)}
     assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rows_are_shuffled_once_for_the_summary(spark):
+    """One shuffle per table serves its reduction and the join; the third is by group."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tables = [read_table(spark, data_dir("sf0.001"), name) for name in ("salaries", "experience_levels")]
+        assert _plan(summary.level_summary_state(*tables)).count("Exchange hashpartitioning") == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
