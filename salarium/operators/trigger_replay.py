@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from salarium.functions.columns import no_null
 from salarium.operators.changes import is_valid_change
-from salarium.operators.scans import DEFAULT_BLOCK, carry_last, running_sum
+from salarium.operators.scans import DEFAULT_BLOCK, carry_last, crowded, running_sum
 from salarium.operators.summary import level_summary_state, mean_column
 from salarium.schema import COHORT_KEY, GROUP_KEY
 from salarium.sources.tables import write_table
@@ -61,24 +61,18 @@ def _initial_rows(salaries: DataFrame, levels: DataFrame, events: DataFrame) ->
         F.sum(F.coalesce("salary_in_usd", F.lit(0)).cast("decimal(38,0)")).alias("sum_salary"),
         F.count("salary_in_usd").alias("n_salaries"),
         F.count(F.lit(1)).alias("n_rows"),
+        F.min(F.struct("salary_in_usd")).alias("least"),
     )
     lvl = levels.join(ids, "id", "left_semi").groupBy("id", "level").agg(F.count(F.lit(1)).alias("n_levels"))
     return sal, lvl
 
 
-def _timelines(events: DataFrame, salaries: DataFrame, levels: DataFrame, block_size: int) -> DataFrame:
+def _timelines(events: DataFrame, initial_salaries: DataFrame, initial_levels: DataFrame, block_size: int) -> DataFrame:
     """Each event with the id's salary row and level before and after it."""
-    ids = events.select("id").distinct()
-    base_sal = (
-        salaries.join(ids, "id", "left_semi")
-        .groupBy("id")
-        .agg(F.min(F.struct(*SAL_COLS)).alias("base_simg"))
-    )
-    base_lvl = (
-        levels.join(ids, "id", "left_semi")
-        .groupBy("id")
-        .agg(F.min("level").alias("base_limg"), F.count(F.lit(1)).alias("n_lvl"))
-    )
+    # One window per id needs no shuffle beyond that of the joins; ids with very many events are cut into blocks.
+    blocks = crowded(events, ["id"], block_size)
+    base_sal = initial_salaries.groupBy("id").agg(F.min(F.struct(*COHORT_KEY, "least.salary_in_usd")).alias("base_simg"))
+    base_lvl = initial_levels.groupBy("id").agg(F.min("level").alias("base_limg"), F.sum("n_levels").alias("n_lvl"))
     ev = events.join(base_sal, "id", "left").join(base_lvl, "id", "left")
     ev = ev.withColumn("base_lvl_present", F.coalesce(F.col("n_lvl"), F.lit(0)) > 0)
     sal_ev, lvl_ev = F.col("feed") == "s", F.col("feed") == "l"
@@ -88,6 +82,7 @@ def _timelines(events: DataFrame, salaries: DataFrame, levels: DataFrame, block_
         ["id"],
         "seq",
         block_size=block_size,
+        blocks=blocks,
         values={
             "s_last_id": F.when(sal_ev & F.col("op").isin("I", "D"), F.col("op") == "I"),
             "l_last_id": F.when(lvl_ev & F.col("op").isin("I", "D"), F.col("op") == "I"),
@@ -103,6 +98,7 @@ def _timelines(events: DataFrame, salaries: DataFrame, levels: DataFrame, block_
         ["id"],
         "seq",
         block_size=block_size,
+        blocks=blocks,
         values={
             "s_set": F.when(sal_ev & F.col("eff") & F.col("op").isin("I", "U"), F.col("simg")),
             "l_set": F.when(lvl_ev & F.col("eff") & F.col("op").isin("I", "U"), F.struct(F.col("limg").alias("v"))),
@@ -251,8 +247,15 @@ def trigger_replay(
     timelines between the steps.
     """
     events = _events(salary_changes, level_changes)
+    if work_dir:
+        events = write_table(events, f"{work_dir}/events")
     initial_salaries, initial_levels = _initial_rows(salaries, levels, events)
-    ev = _timelines(events, salaries, levels, block_size)
+    if work_dir:
+        # Few rows, read by every step below, from tables that are costly to search.
+        initial_salaries = write_table(initial_salaries, f"{work_dir}/initial_salaries")
+        initial_levels = write_table(initial_levels, f"{work_dir}/initial_levels")
+    ev = _timelines(events, initial_salaries, initial_levels, block_size)
+    initial_salaries = initial_salaries.drop("least")
     if work_dir:
         # The timelines feed three consumers; written once, they are neither
         # recomputed nor lost with an executor.

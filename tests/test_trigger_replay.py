@@ -5,7 +5,11 @@ from __future__ import annotations
 import math
 
 import fixture_data as FX
+from helpers import data_dir
+from salarium.operators import trigger_replay as TR
 from salarium.operators.trigger_replay import trigger_replay
+from salarium.schema import LEVEL_FEED, SALARY_FEED
+from salarium.sources.tables import read_table, write_table
 
 
 def _mean(vals):
@@ -217,3 +221,17 @@ def test_trigger_replay_keeps_repeated_rows(spark, scratch_dir):
         )
         got, want = sorted(map(tuple, got.collect()), key=_key), sorted(brute_replay(sal, lvl, sal_ev, lvl_ev), key=_key)
         assert got == want
+
+
+def test_timelines_need_one_shuffle_of_the_events(spark, scratch_dir):
+    """Unless an id has very many events, its joins and scans share the same shuffle."""
+    salaries, levels, *feeds = (read_table(spark, data_dir("sf0.001"), t) for t in ("salaries", "experience_levels", SALARY_FEED, LEVEL_FEED))
+    events = write_table(TR._events(*feeds), f"{scratch_dir}/replay-events")
+    initial = [write_table(t, f"{scratch_dir}/replay-initial-{k}") for k, t in enumerate(TR._initial_rows(salaries, levels, events))]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = TR._timelines(events, *initial, TR.DEFAULT_BLOCK)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 3
